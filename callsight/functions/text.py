@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Any run of white space, Unicode spaces included.
 WHITESPACE_RUN = r"(?U)[\s\x{1c}-\x{1f}]+"
@@ -15,7 +16,7 @@ def squeeze_spaces(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, WHITESPACE_RUN, " "))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode NFC normal form (vectorised over an Arrow batch)."""
     return text.str.normalize("NFC")

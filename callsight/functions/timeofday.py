@@ -17,7 +17,7 @@ TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def _field(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, TIME_PATTERN, idx).cast("int")
+    return F.regexp_extract(text, TIME_PATTERN, idx).try_cast("int")
 
 
 def is_parsable(text: Column) -> Column:

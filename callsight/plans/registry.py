@@ -6,4 +6,32 @@ from callsight.plans import calls
 
 JOBS = {
     "agent_activity": calls.agent_activity,
+    "calls_for_date": calls.calls_for_date,
+    "call_time_parse": calls.call_time_parse,
+    "contact_code_flag": calls.contact_code_flag,
+    "calls_with_brand": calls.calls_with_brand,
+    "agent_call_counts": calls.agent_call_counts,
+    "agent_unique_contacts": calls.agent_unique_contacts,
+    "agent_first_last_call": calls.agent_first_last_call,
+    "agent_contact_rate": calls.agent_contact_rate,
+    "agent_activity_order": calls.agent_activity_order,
+    "agent_activity_case_insensitive": calls.agent_activity_case_insensitive,
+    "agent_activity_by_brand": calls.agent_activity_by_brand,
+    "dealer_daily_call_summary": calls.dealer_daily_call_summary,
+    "brand_daily_calls": calls.brand_daily_calls,
+    "hourly_call_volume": calls.hourly_call_volume,
+    "disposition_code_mix": calls.disposition_code_mix,
+    "contact_label_code_disagreement": calls.contact_label_code_disagreement,
+    "call_time_quality": calls.call_time_quality,
+    "late_arrivals": calls.late_arrivals,
+    "report_restatement": calls.report_restatement,
+    "repeated_call_ids": calls.repeated_call_ids,
+    "orphan_references": calls.orphan_references,
+    "duplicate_brand_models": calls.duplicate_brand_models,
+    "unmatched_models": calls.unmatched_models,
+    "agent_name_variants": calls.agent_name_variants,
+    "recipient_address_check": calls.recipient_address_check,
+    "calls_upsert": calls.calls_upsert,
+    "calls_ingest": calls.calls_ingest,
+    "assignment_attempts": calls.assignment_attempts,
 }
