@@ -148,11 +148,15 @@ def scorecard_kpis(tables: DataFrame) -> DataFrame:
     return kpi_rows(current_pages(tables.where(F.col("board") == "insurance")))
 
 
-def _rank_ok(board: str) -> Column:
-    ok = F.col("reason").isNull()
+def _rank_problem(board: str) -> Column:
+    """Why a page cannot be ranked: its rejection, a missing or an unclean column; else NULL."""
+    missing, unclean = F.lit(False), F.lit(False)
     for c in RANK_REQUIRED[board]:
-        ok = ok & _clean(c)
-    return F.coalesce(ok, F.lit(False))
+        missing = missing | ~_present(c)
+        unclean = unclean | ~_clean(c)
+    return (F.when(F.col("reason").isNotNull(), F.col("reason"))
+            .when(missing, F.lit("missing_column"))
+            .when(unclean, F.lit("bad_cell")))
 
 
 def _order(desc: bool):
@@ -177,13 +181,16 @@ def ranked_pages(tables: DataFrame, board: str, k: int = TOP_K) -> DataFrame:
         strict_integer(F.get(r, metric_idx - 1)).alias("metric"),
         i.cast("int").alias("row_pos"),
         F.get(r, cre_idx - 1).alias("agent"),
-        strict_integer(F.get(r, calls_idx - 1)).alias("calls")))
-    staged = pages.select("dealer_id", "board", "report_date", "page_id", "reason",
-                          _rank_ok(board).alias("rankable"), items.alias("_items"),
-                          F.size(_rows()).alias("n_rows"))
+        strict_integer(F.get(r, calls_idx - 1)).alias("calls"),
+        r.alias("cells")))
+    problem = _rank_problem(board)
+    staged = pages.select("dealer_id", "board", "report_date", "page_id", "headers", "rows",
+                          problem.alias("reject_reason"), problem.isNull().alias("rankable"),
+                          items.alias("_items"), F.size(_rows()).alias("n_rows"))
     empty = F.slice(F.col("_items"), 1, 0)
     return staged.select(
-        "dealer_id", "board", "report_date", "page_id", "reason", "rankable", "n_rows",
+        "dealer_id", "board", "report_date", "page_id", "headers", "rows", "reject_reason",
+        "rankable", "n_rows",
         F.when(F.col("rankable"), F.slice(F.array_sort("_items", _order(True)), 1, k))
         .otherwise(empty).alias("top"),
         F.when(F.col("rankable"), F.slice(F.array_sort("_items", _order(False)), 1, k))
