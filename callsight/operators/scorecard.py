@@ -209,8 +209,8 @@ def ranking_rows(ranked: DataFrame, which: str, metric_name: str) -> DataFrame:
 
 
 def top_bottom_overlap(ranked: DataFrame) -> DataFrame:
-    """Rows present in both lists of each ranked key."""
-    return ranked.where("rankable").select(
+    """Rows present in both lists of each key that has ranking rows."""
+    return ranked.where(F.col("rankable") & (F.col("n_rows") > 0)).select(
         "dealer_id", "board", "report_date", F.col("n_rows").cast("bigint").alias("rows"),
         F.size(F.array_intersect(F.col("top.row_pos"), F.col("bottom.row_pos"))).cast("bigint")
         .alias("overlap"))

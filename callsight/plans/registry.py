@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from callsight.plans import calls
+from callsight.plans import analytics, calls, pages, reports, streams
 
 JOBS = {
     "agent_activity": calls.agent_activity,
@@ -17,21 +17,68 @@ JOBS = {
     "agent_activity_order": calls.agent_activity_order,
     "agent_activity_case_insensitive": calls.agent_activity_case_insensitive,
     "agent_activity_by_brand": calls.agent_activity_by_brand,
+    "duplicate_brand_models": calls.duplicate_brand_models,
+    "unmatched_models": calls.unmatched_models,
     "dealer_daily_call_summary": calls.dealer_daily_call_summary,
     "brand_daily_calls": calls.brand_daily_calls,
-    "hourly_call_volume": calls.hourly_call_volume,
     "disposition_code_mix": calls.disposition_code_mix,
     "contact_label_code_disagreement": calls.contact_label_code_disagreement,
     "call_time_quality": calls.call_time_quality,
-    "late_arrivals": calls.late_arrivals,
-    "report_restatement": calls.report_restatement,
-    "repeated_call_ids": calls.repeated_call_ids,
-    "orphan_references": calls.orphan_references,
-    "duplicate_brand_models": calls.duplicate_brand_models,
-    "unmatched_models": calls.unmatched_models,
     "agent_name_variants": calls.agent_name_variants,
+    "approx_unique_contacts": analytics.approx_unique_contacts,
+    "approx_distinct_leads": analytics.approx_distinct_leads,
+    "approx_call_time_quantiles": analytics.approx_call_time_quantiles,
+    "approx_heavy_models": analytics.approx_heavy_models,
+    "call_audit_sample": analytics.call_audit_sample,
+    "contact_propensity_model": analytics.contact_propensity_model,
+    "daily_call_volume_forecast": analytics.daily_call_volume_forecast,
+    "agent_activity_anomalies": analytics.agent_activity_anomalies,
+    "agent_clusters": analytics.agent_clusters,
+    "orphan_references": calls.orphan_references,
+    "scorecard_header_drift": pages.scorecard_header_drift,
+    "html_table_headers": pages.html_table_headers,
+    "html_table_cells": pages.html_table_cells,
+    "html_scorecard": pages.html_scorecard,
+    "page_data_avail": pages.page_data_avail,
+    "scorecard_measures_typed": pages.scorecard_measures_typed,
+    "scorecard_bad_cells": pages.scorecard_bad_cells,
+    "rejected_pages": pages.rejected_pages,
+    "scorecard_kpis": pages.scorecard_kpis,
+    "insurance_top_agents": pages.insurance_top_agents,
+    "insurance_bottom_agents": pages.insurance_bottom_agents,
+    "report_export": reports.report_export,
+    "report_table_html": reports.report_table_html,
+    "styled_table_html": reports.styled_table_html,
+    "report_assembly": reports.report_assembly,
+    "report_manifest": reports.report_manifest,
     "recipient_address_check": calls.recipient_address_check,
-    "calls_upsert": calls.calls_upsert,
-    "calls_ingest": calls.calls_ingest,
+    "hourly_call_volume": calls.hourly_call_volume,
     "assignment_attempts": calls.assignment_attempts,
+    "repeated_call_ids": calls.repeated_call_ids,
+    "late_arrivals": calls.late_arrivals,
+    "activity_report": reports.activity_report,
+    "insurance_scorecard_report": reports.insurance_scorecard_report,
+    "service_scorecard_report": reports.service_scorecard_report,
+    "daily_reports_run": reports.daily_reports_run,
+    "calls_ingest": calls.calls_ingest,
+    "calls_upsert": calls.calls_upsert,
+    "pages_ingest": pages.pages_ingest,
+    "report_config_current": reports.report_config_current,
+    "report_restatement": calls.report_restatement,
+    "service_top_agents": pages.service_top_agents,
+    "service_bottom_agents": pages.service_bottom_agents,
+    "scorecard_history": pages.scorecard_history,
+    "kpi_day_over_day": pages.kpi_day_over_day,
+    "top_bottom_overlap": pages.top_bottom_overlap,
+    "agent_period_fresh_ranking": pages.agent_period_fresh_ranking,
+    "top_agent_streaks": pages.top_agent_streaks,
+    "data_avail_vs_calls": pages.data_avail_vs_calls,
+    "activity_scorecard_reconciliation": pages.activity_scorecard_reconciliation,
+    "page_refresh_changes": pages.page_refresh_changes,
+    "stream_agent_activity": streams.stream_agent_activity,
+    "stream_calls_upsert": streams.stream_calls_upsert,
+    "stream_calls_dedup": streams.stream_calls_dedup,
+    "stream_hourly_call_volume": streams.stream_hourly_call_volume,
+    "stream_late_calls": streams.stream_late_calls,
+    "stream_scorecard_kpis": streams.stream_scorecard_kpis,
 }
