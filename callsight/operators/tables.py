@@ -17,10 +17,12 @@ from pyspark.sql import types as T
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the table folder exists (tables are always read with a declared schema,
+    so a folder a stopped first write left empty reads as an empty table)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return fs.exists(hadoop_path)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
