@@ -3,7 +3,9 @@ code-based contact rate and the report order.
 
 All measures are built-in aggregates, computed in one ``groupBy`` with map-side
 partial aggregation; the only extra exchange is the one Spark adds for the exact
-distinct count of renewal leads.
+distinct count of renewal leads. Every aggregate buffer is numeric (brand as a
+rank, the report order as an order key), so Spark plans hash aggregates rather
+than sorting all rows by agent.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from callsight.functions import timeofday as tod
 from callsight.functions.numbers import EXCLUDED_CODES, code_counts, percent_text
+from callsight.functions.joins import broadcast_if_small
 from callsight.operators.calls import calls_with_brand
 
 DAY_KEYS = ["dealer_id", "call_date"]
@@ -24,10 +27,15 @@ def _eq(col: str, value: str, case_sensitive: bool) -> Column:
     return F.lower(F.col(col)) == F.lit(value.lower())
 
 
-def _measures(case_sensitive: bool = True, excluded=EXCLUDED_CODES) -> list[Column]:
+def _measures(case_sensitive: bool = True, excluded=EXCLUDED_CODES,
+              with_order: bool = False) -> list[Column]:
     contact = _eq("disposition", "Contacts", case_sensitive)
     secs = tod.seconds_of_day(F.col("call_time"))
-    return [
+    order = []
+    if with_order:
+        packed, other = tod.first_text_marks(F.col("call_time"))
+        order = [F.min(packed).alias("_min_packed"), F.min(other).alias("_min_other")]
+    return order + [
         F.count(F.lit(1)).alias("total_calls"),
         F.count_if(_eq("initiation", "initiated", case_sensitive)).alias("initiated_calls"),
         F.count_distinct(F.when(contact, F.col("assignment_id"))).alias("unique_contacts"),
@@ -36,10 +44,19 @@ def _measures(case_sensitive: bool = True, excluded=EXCLUDED_CODES) -> list[Colu
         F.count("call_id").alias("denominator"),
         F.min(secs).alias("_first_secs"),
         F.max(secs).alias("_last_secs"),
-        F.min("call_time").alias("min_text"),
     ]
 
 
+def brand_ranks(brands: DataFrame) -> DataFrame:
+    """Each distinct brand with its rank in code-point order (1 = smallest).
+
+    Aggregating the rank instead of the text keeps the per-agent aggregate a
+    hash aggregate; the rank maps back to the brand through this small table.
+    """
+    distinct = brands.where(F.col("brand").isNotNull()).select("brand").distinct()
+    return distinct.withColumn("brand_rank", F.dense_rank().over(Window.orderBy("brand")))
+
+
 def _order_within_day(df: DataFrame, keys: list[str]) -> DataFrame:
     """Report position: by the parsed smallest raw time text, NULL first, then agent."""
     w = Window.partitionBy(*keys).orderBy(F.col("sort_time").asc_nulls_first(),
@@ -55,10 +72,14 @@ def agent_activity(calls: DataFrame, brands: DataFrame, keys: list[str] | None =
     report for every day in the input.
     """
     keys = DAY_KEYS if keys is None else keys
-    joined = calls_with_brand(calls, brands, case_sensitive)
-    agg = joined.groupBy(*keys, "agent").agg(F.min("brand").alias("brand"),
-                                             *_measures(case_sensitive, excluded))
-    agg = agg.withColumn("sort_time", tod.format_24h(tod.seconds_of_day(F.col("min_text"))))
+    ranks = brand_ranks(brands)
+    joined = calls_with_brand(calls, brands.join(ranks, "brand", "left"), case_sensitive)
+    agg = joined.groupBy(*keys, "agent").agg(F.min("brand_rank").alias("_brand_rank"),
+                                             *_measures(case_sensitive, excluded, with_order=True))
+    agg = agg.join(broadcast_if_small(ranks.withColumnRenamed("brand_rank", "_brand_rank")),
+                   "_brand_rank", "left")
+    sort_secs = tod.first_text_seconds(F.col("_min_packed"), F.col("_min_other"))
+    agg = agg.withColumn("sort_time", tod.format_24h(sort_secs))
     out = _order_within_day(agg, keys)
     return out.select(
         *keys, "position", "brand", "agent",
@@ -76,10 +97,13 @@ def agent_activity_case_insensitive(calls: DataFrame, brands: DataFrame,
     The model join, the agent grouping and the two label tests ignore letter
     case (Unicode lower-casing); spaces and Unicode form still matter.
     """
-    joined = calls_with_brand(calls, brands, case_sensitive=False)
+    ranks = brand_ranks(brands)
+    joined = calls_with_brand(calls, brands.join(ranks, "brand", "left"), case_sensitive=False)
     agg = (joined.withColumn("agent_key", F.lower("agent"))
            .groupBy(*DAY_KEYS, "agent_key")
-           .agg(F.min("brand").alias("brand"), *_measures(False, excluded)))
+           .agg(F.min("brand_rank").alias("_brand_rank"), *_measures(False, excluded)))
+    agg = agg.join(broadcast_if_small(ranks.withColumnRenamed("brand_rank", "_brand_rank")),
+                   "_brand_rank", "left")
     return agg.select(*DAY_KEYS, "agent_key", "brand", "total_calls", "initiated_calls",
                       "unique_contacts", "contacts",
                       percent_text(F.col("numerator"), F.col("denominator")).alias("contact_pct"))
@@ -114,8 +138,8 @@ def agent_unique_contacts(calls: DataFrame) -> DataFrame:
 
 def agent_first_last_call(calls: DataFrame) -> DataFrame:
     """Earliest and latest valid time of day per agent and day."""
-    secs = tod.seconds_of_day(F.col("call_time"))
-    agg = calls.groupBy(*DAY_KEYS, "agent").agg(F.min(secs).alias("_f"), F.max(secs).alias("_l"))
+    timed = calls.select(*DAY_KEYS, "agent", tod.seconds_of_day(F.col("call_time")).alias("_s"))
+    agg = timed.groupBy(*DAY_KEYS, "agent").agg(F.min("_s").alias("_f"), F.max("_s").alias("_l"))
     return agg.select(*DAY_KEYS, "agent",
                       tod.format_24h(F.col("_f")).alias("first_time"),
                       tod.format_24h(F.col("_l")).alias("last_time"),

@@ -48,11 +48,12 @@ def calls_with_brand(calls: DataFrame, brands: DataFrame, case_sensitive: bool =
     list is a small dimension, broadcast after a size check, so the call table is
     never shuffled for this join.
     """
+    carried = [c for c in brands.columns if c != "model"]
     if case_sensitive:
-        dim = brands.select(F.col("model").alias("_dim_model"), "brand")
+        dim = brands.select(F.col("model").alias("_dim_model"), *carried)
         on = calls["model"] == F.col("_dim_model")
     else:
-        dim = brands.select(F.lower("model").alias("_dim_model"), "brand")
+        dim = brands.select(F.lower("model").alias("_dim_model"), *carried)
         on = F.lower(calls["model"]) == F.col("_dim_model")
     dim = broadcast_if_small(dim.where(F.col("_dim_model").isNotNull()))
     return calls.join(dim, on, "left").drop("_dim_model")

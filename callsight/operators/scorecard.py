@@ -341,3 +341,31 @@ def activity_scorecard_reconciliation(calls: DataFrame, history: DataFrame) -> D
                          F.col("history_calls").cast("bigint").alias("history_calls"),
                          F.col("scorecard_calls").cast("bigint").alias("scorecard_calls"),
                          (F.col("history_calls") - F.col("scorecard_calls")).cast("bigint").alias("diff"))
+
+
+def scorecard_total_check(tables: DataFrame) -> DataFrame:
+    """Per latest accepted page with a Total row: each measure's column sum against that row.
+
+    The Total row is the first body row whose agent cell reads ``Total`` (any
+    case). ``rows_sum`` adds the clean cells of the other rows, ``bad_cells``
+    counts those that fail the integer rule, and ``diff`` is the Total row's
+    value minus ``rows_sum``.
+    """
+    pages = current_pages(tables).where(F.col("reason").isNull())
+    cre = _index("creName")
+    is_total = F.transform(_rows(), lambda r: F.coalesce(F.lower(F.get(r, cre - 1)) == "total", F.lit(False)))
+    total_pos = F.array_position(is_total, F.lit(True)).cast("int")
+    staged = pages.select("dealer_id", "board", "report_date", "page_id", "headers", "rows",
+                          total_pos.alias("_total_pos"),
+                          F.explode(_board_measures(F.col("board"))).alias("measure"))
+    staged = staged.where((F.col("_total_pos") > 0) & (_index(F.col("measure")) > 0))
+    idx = _index(F.col("measure"))
+    others = F.filter(_rows(), lambda r, i: i != F.col("_total_pos") - 1)
+    vals = F.transform(others, lambda r: strict_integer(F.get(r, idx - 1)))
+    clean = F.filter(vals, lambda v: v.isNotNull())
+    rows_sum = F.aggregate(clean, F.lit(0).cast("bigint"), lambda a, v: a + v)
+    total_value = strict_integer(F.get(F.get(_rows(), F.col("_total_pos") - 1), idx - 1))
+    return staged.select("dealer_id", "board", "report_date", "page_id", "measure",
+                         rows_sum.alias("rows_sum"), total_value.alias("total_value"),
+                         (total_value - rows_sum).alias("diff"),
+                         (F.size(vals) - F.size(clean)).cast("bigint").alias("bad_cells"))

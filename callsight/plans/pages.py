@@ -115,3 +115,8 @@ def pages_ingest(spark: SparkSession, base: str, store_path: str | None = None)
     root = store_path or new_output_dir(spark, "pages")
     pages_store.ingest_pages(spark, read_pages(spark, base), root)
     return pages_store.current_summary(spark, root)
+
+
+def scorecard_total_check(spark: SparkSession, base: str) -> DataFrame:
+    """Column sums of each latest accepted scorecard against its own Total row."""
+    return scorecard.scorecard_total_check(page_tables(spark, base))

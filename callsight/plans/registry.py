@@ -81,4 +81,5 @@ JOBS = {
     "stream_hourly_call_volume": streams.stream_hourly_call_volume,
     "stream_late_calls": streams.stream_late_calls,
     "stream_scorecard_kpis": streams.stream_scorecard_kpis,
+    "scorecard_total_check": pages.scorecard_total_check,
 }

@@ -73,3 +73,34 @@ def test_name_key_folds_case_space_and_form(spark):
 def test_escape_html(spark):
     row = spark.range(1).select(text.escape_html(F.lit('x&<>"q')), text.escape_html(F.lit(None).cast("string"))).first()
     assert row[0] == 'x&amp;&lt;&gt;"q' and row[1] == ""
+
+
+ORDER_TEXTS = ["", " ", "\u0000", "0:00:00", "00:00:00", "10:00:00", "9:00:00", "9:00:0", "09:05",
+               "09:05:00", "09:05:00.5", "23:59:59", "24:00:00", "n/a", "é", "9:00:00\u0000", "/", ";",
+               "10:00:00 ", "1:2:3", "12:34:56789"]
+
+
+def test_order_key_matches_text_order_against_valid_times(spark):
+    df = spark.createDataFrame([(t,) for t in ORDER_TEXTS], "t string")
+    got = df.select("t", tod.text_order_key(F.col("t")).alias("k"), tod.is_parsable(F.col("t")).alias("ok")).collect()
+    keys = {r.t: (r.k, r.ok) for r in got}
+    for p in [t for t in ORDER_TEXTS if keys[t][1]]:
+        for u in ORDER_TEXTS:
+            if keys[u][0] < keys[p][0]:
+                assert u < p, (u, p)
+            elif keys[u][0] == keys[p][0]:
+                assert u >= p, (u, p)
+            else:
+                assert u > p, (u, p)
+
+
+def test_first_text_seconds_equals_parse_of_smallest_text(spark):
+    import itertools
+    groups = [list(c) for c in itertools.combinations(ORDER_TEXTS, 3)][:300]
+    rows = [(i, t) for i, g in enumerate(groups) for t in g] + [(9999, None)]
+    df = spark.createDataFrame(rows, "g int, t string")
+    packed, other = tod.first_text_marks(F.col("t"))
+    agg = df.groupBy("g").agg(F.min(packed).alias("p"), F.min(other).alias("o"), F.min("t").alias("m"))
+    got = agg.select("g", tod.first_text_seconds(F.col("p"), F.col("o")).alias("s"),
+                     tod.seconds_of_day(F.col("m")).alias("want")).collect()
+    assert all(r.s == r.want for r in got)
