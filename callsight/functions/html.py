@@ -24,7 +24,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callsight.functions.text import squeeze_spaces
+from callsight.functions.text import WHITESPACE_RUN, squeeze_spaces
 
 # Comments (an unclosed one runs to the end), and script or style content.
 NOISE = (r"(?is)<!--.*?(?:-->|\z)"
@@ -37,12 +37,23 @@ def without_noise(html: Column) -> Column:
     return F.regexp_replace(html, NOISE, "")
 
 
-def element_text(fragment: Column) -> Column:
-    """Visible text of an HTML fragment."""
+def _decoded_text(fragment: Column) -> Column:
+    """Tags removed and the four entities decoded (``&amp;`` last)."""
     text = F.regexp_replace(fragment, TAG, "")
     for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&nbsp;", " "), ("&amp;", "&")):
         text = F.replace(text, F.lit(entity), F.lit(char))
-    return squeeze_spaces(text)
+    return text
+
+
+def element_text(fragment: Column) -> Column:
+    """Visible text of an HTML fragment."""
+    return squeeze_spaces(_decoded_text(fragment))
+
+
+# Unicode noncharacters, never part of interchanged text, mark cell edges while
+# a whole row is cleaned at once.
+CELL_START = "\ufdd0"
+CELL_END = "\ufdd1"
 
 
 def _id_attr(element_id: str) -> str:
@@ -80,11 +91,25 @@ def header_names(inner: Column) -> Column:
         element_text(F.regexp_extract(th, r"(?is)<div\b[^>]*>(.*?)(?:</div\s*>|\z)", 1))))
 
 
+def row_cells(tr: Column) -> Column:
+    """The text of each ``td`` of one row.
+
+    The cell tags become edge marks, then tags, entities and white space are
+    handled once for the whole row; each cell is the text between a start and
+    the next end mark, trimmed. This gives the same text as cleaning each cell
+    on its own, with a few regular expressions per row instead of per cell.
+    """
+    start, end = CELL_START, CELL_END
+    marked = F.regexp_replace(F.regexp_replace(tr, r"(?is)<td\b[^>]*>", start), r"(?is)</td\s*>", end)
+    text = F.regexp_replace(_decoded_text(marked), WHITESPACE_RUN, " ")
+    cells = F.regexp_extract_all(text, F.lit(f"{start}([^{end}]*){end}"), 1)
+    return F.transform(cells, lambda c: F.trim(F.replace(c, F.lit(start), F.lit(""))))
+
+
 def body_rows(inner: Column) -> Column:
     """The ``tbody`` rows, each as the list of its ``td`` texts, in page order."""
     rows = F.regexp_extract_all(_section(inner, "tbody"), F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"), 1)
-    return F.transform(rows, lambda tr: F.transform(
-        F.regexp_extract_all(tr, F.lit(r"(?is)<td\b[^>]*>(.*?)</td\s*>"), 1), element_text))
+    return F.transform(rows, row_cells)
 
 
 def figure_text(clean: Column, element_id: str) -> Column:

@@ -170,12 +170,14 @@ def _order(desc: bool):
     return cmp
 
 
-def ranked_pages(tables: DataFrame, board: str, k: int = TOP_K) -> DataFrame:
+def ranked_pages(tables: DataFrame, board: str, k: int = TOP_K, latest: bool = True) -> DataFrame:
     """Latest capture per dealer and day of one board, with its top and bottom ``k`` rows.
 
-    Pages that cannot be ranked keep ``rankable`` false and empty lists.
+    Pages that cannot be ranked keep ``rankable`` false and empty lists. Pass
+    ``latest=False`` when ``tables`` already holds only the latest captures.
     """
-    pages = current_pages(tables.where(F.col("board") == board))
+    pages = tables.where(F.col("board") == board)
+    pages = current_pages(pages) if latest else pages
     metric_idx, calls_idx, cre_idx = _index(RANK_METRIC[board]), _index("Calls"), _index("creName")
     items = F.transform(_rows(), lambda r, i: F.struct(
         strict_integer(F.get(r, metric_idx - 1)).alias("metric"),

@@ -70,9 +70,9 @@ def service_bottom_agents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_bottom_overlap(spark: SparkSession, base: str) -> DataFrame:
-    tables = page_tables(spark, base)
-    return scorecard.top_bottom_overlap(scorecard.ranked_pages(tables, "insurance")).unionByName(
-        scorecard.top_bottom_overlap(scorecard.ranked_pages(tables, "service")))
+    latest = extract.current_pages(page_tables(spark, base))
+    return scorecard.top_bottom_overlap(scorecard.ranked_pages(latest, "insurance", latest=False)).unionByName(
+        scorecard.top_bottom_overlap(scorecard.ranked_pages(latest, "service", latest=False)))
 
 
 def scorecard_history(spark: SparkSession, base: str) -> DataFrame:

@@ -165,3 +165,20 @@ def test_rendered_table_reads_back(spark):
         p = Cells()
         p.feed(html)
         assert p.cells == headers + ["a & b", "", "<i>", "", "1,2", "'"]
+
+
+@pytest.mark.parametrize("tr", [
+    "<td>a<td>b</td>",
+    "<td>a</td><td>b",
+    "<td> x <i> </i> y </td><TD class='c'>&amp;lt;</TD>",
+    "<td>\n</td><td>&nbsp;</td><td></td>",
+    "<td>a&lt;td&gt;b</td>",
+    "text<td>1</td>between<td>2</td>after",
+])
+def test_row_cleaning_equals_cell_by_cell(spark, tr):
+    from callsight.functions import html as H
+    df = spark.createDataFrame([(tr,)], "tr string")
+    by_row = df.select(H.row_cells(F.col("tr"))).first()[0]
+    cells = F.regexp_extract_all(F.col("tr"), F.lit(r"(?is)<td\b[^>]*>(.*?)</td\s*>"), 1)
+    by_cell = df.select(F.transform(cells, H.element_text)).first()[0]
+    assert by_row == by_cell
