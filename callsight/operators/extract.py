@@ -64,7 +64,11 @@ def page_tables(pages: DataFrame, boards: dict = BOARD_IDS) -> DataFrame:
     reason = (F.when(~F.col("has_table"), F.lit("no_table"))
               .when(F.col("nested"), F.lit("nested_table"))
               .when((F.size("rows") > 0) & (widest != F.size("headers")), F.lit("width_mismatch")))
-    return parsed.withColumn("reason", reason)
+    row = parsed.withColumn("reason", reason)
+    # The page row is emitted through a generator: Spark does not push filters on
+    # generated fields below it, so a later filter on has_table or reason never
+    # re-runs the patterns in the scan (and on one core before the spread).
+    return row.select(F.inline(F.array(F.struct(*row.columns))))
 
 
 def current_pages(tables: DataFrame) -> DataFrame:

@@ -36,6 +36,11 @@ def test_scan_reads_only_needed_columns(spark):
 def test_page_work_needs_no_shuffle_before_the_latest_capture(spark):
     base = scale_dir("sf0.001")
     tables = extract.page_tables(read_pages(spark, base))
-    assert "Exchange" not in plan(extract.html_table_cells(tables))
+    cells = plan(extract.html_table_cells(tables))
+    # Only the round-robin spread of a small scan may appear; no keyed shuffle.
+    assert "hashpartitioning" not in cells
+    # Filters on extracted fields stay above the extraction, not in the scan.
+    scan = [line for line in cells.split("\n") if "FileScan" in line][0]
+    assert "RLIKE" not in scan and "regexp" not in scan
     kpis = scorecard.scorecard_kpis(tables)
-    assert plan(kpis).count("Exchange") <= 2
+    assert plan(kpis).count("hashpartitioning") <= 1
