@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsight.functions import html as H
+from callsight.sources.tables import spread_over_cores
 
 # Element ids per dashboard board: (scorecard table, "data available" figure).
 BOARD_IDS = {
@@ -30,23 +31,10 @@ def _per_board(build, board: Column, boards: dict) -> Column:
     return expr
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin over the cores when the scan yields fewer tasks.
-
-    Extraction is CPU-bound per page. A large store is read as many file splits
-    and is left alone; a few large files (one task each) are spread so every
-    core parses pages.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def page_tables(pages: DataFrame, boards: dict = BOARD_IDS) -> DataFrame:
     """One row per page: target found, nested, headers, body rows, figure and reason."""
     board = F.col("board")
-    clean = spread(pages).select(*PAGE_KEYS, "captured_at", H.without_noise(F.col("html")).alias("_clean"))
+    clean = spread_over_cores(pages).select(*PAGE_KEYS, "captured_at", H.without_noise(F.col("html")).alias("_clean"))
     found = clean.select(
         *PAGE_KEYS, "captured_at",
         F.coalesce(_per_board(lambda t, f: H.has_table(F.col("_clean"), t), board, boards),
