@@ -9,6 +9,20 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    """Mark ``df`` for broadcast when a size check has proved it small.
+
+    Use for frames derived from a checked dimension without growing it (a
+    selection, a distinct, a rank): one check then covers all of them.
+    """
+    return F.broadcast(df) if small else df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark a dimension for broadcast only after checking its size.
 
@@ -16,6 +30,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     returned unmarked, so Spark plans an ordinary shuffle join (adaptive
     execution may still pick a broadcast once it knows real sizes).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return broadcast_if(df, is_small(df, max_rows))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsight.functions import timeofday as tod
-from callsight.functions.joins import broadcast_if_small
+from callsight.functions.joins import broadcast_if, broadcast_if_small
 from callsight.functions.numbers import EXCLUDED_CODES, code_counts
 from callsight.schemas import CALL_COLUMNS
 
@@ -41,12 +41,14 @@ def contact_code_flag(calls: DataFrame, excluded=EXCLUDED_CODES) -> DataFrame:
                         code_counts(F.col("disposition_id"), excluded).alias("contact_flag"))
 
 
-def calls_with_brand(calls: DataFrame, brands: DataFrame, case_sensitive: bool = True) -> DataFrame:
+def calls_with_brand(calls: DataFrame, brands: DataFrame, case_sensitive: bool = True,
+                     small: bool | None = None) -> DataFrame:
     """Attach every brand listed for the call's model; unmatched calls keep one row.
 
     A model listed twice doubles its calls, as a plain left join does. The brand
-    list is a small dimension, broadcast after a size check, so the call table is
-    never shuffled for this join.
+    list is a small dimension, broadcast after a size check (``small``, when the
+    caller has already checked it), so the call table is never shuffled for this
+    join.
     """
     carried = [c for c in brands.columns if c != "model"]
     if case_sensitive:
@@ -55,7 +57,8 @@ def calls_with_brand(calls: DataFrame, brands: DataFrame, case_sensitive: bool =
     else:
         dim = brands.select(F.lower("model").alias("_dim_model"), *carried)
         on = F.lower(calls["model"]) == F.col("_dim_model")
-    dim = broadcast_if_small(dim.where(F.col("_dim_model").isNotNull()))
+    dim = dim.where(F.col("_dim_model").isNotNull())
+    dim = broadcast_if_small(dim) if small is None else broadcast_if(dim, small)
     return calls.join(dim, on, "left").drop("_dim_model")
 
 
