@@ -166,3 +166,18 @@ def agent_activity_order(calls: DataFrame) -> DataFrame:
     agg = agg.withColumn("sort_time", tod.format_24h(tod.seconds_of_day(F.col("min_text"))))
     return _order_within_day(agg, DAY_KEYS).select(*DAY_KEYS, "agent", "min_text",
                                                    "sort_time", "position")
+
+
+def agent_weekly_activity(calls: DataFrame, brands: DataFrame, excluded=EXCLUDED_CODES) -> DataFrame:
+    """Per dealer, week (starting Monday) and agent: the activity measures over the week.
+
+    Distinct leads are counted over the whole week, not summed over days, and
+    the contact rate is recomputed from the week's counts.
+    """
+    week = F.date_trunc("week", F.col("call_date")).cast("date").alias("week_start")
+    joined = calls_with_brand(calls, brands).withColumn("week_start", week)
+    agg = joined.groupBy("dealer_id", "week_start", "agent").agg(
+        F.count_distinct("call_date").alias("days"), *_measures(True, excluded))
+    return agg.select("dealer_id", "week_start", "agent", "days", "total_calls", "initiated_calls",
+                      "unique_contacts", "contacts",
+                      percent_text(F.col("numerator"), F.col("denominator")).alias("contact_pct"))

@@ -151,3 +151,8 @@ def calls_ingest(spark: SparkSession, base: str, table_path: str | None = None,
 
 def assignment_attempts(spark: SparkSession, base: str) -> DataFrame:
     return daily.assignment_attempts(call_ops.current_calls(read_calls(spark, base)))
+
+
+def agent_weekly_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Per dealer, week and agent: calls, contacts, distinct leads and contact rate."""
+    return activity.agent_weekly_activity(read_calls(spark, base), read_brands(spark, base))

@@ -82,4 +82,5 @@ JOBS = {
     "stream_late_calls": streams.stream_late_calls,
     "stream_scorecard_kpis": streams.stream_scorecard_kpis,
     "scorecard_total_check": pages.scorecard_total_check,
+    "agent_weekly_activity": calls.agent_weekly_activity,
 }
