@@ -17,6 +17,7 @@ from callsight.functions import timeofday as tod
 from callsight.functions.numbers import EXCLUDED_CODES, code_counts, percent_text
 from callsight.functions.joins import broadcast_if, is_small
 from callsight.operators.calls import calls_with_brand
+from callsight.sources.tables import spread_over_cores
 
 DAY_KEYS = ["dealer_id", "call_date"]
 
@@ -74,7 +75,8 @@ def agent_activity(calls: DataFrame, brands: DataFrame, keys: list[str] | None =
     keys = DAY_KEYS if keys is None else keys
     small = is_small(brands)
     ranks = brand_ranks(brands)
-    joined = calls_with_brand(calls, brands.join(broadcast_if(ranks, small), "brand", "left"),
+    joined = calls_with_brand(spread_over_cores(calls),
+                              brands.join(broadcast_if(ranks, small), "brand", "left"),
                               case_sensitive, small)
     agg = joined.groupBy(*keys, "agent").agg(F.min("brand_rank").alias("_brand_rank"),
                                              *_measures(case_sensitive, excluded, with_order=True))
@@ -101,7 +103,8 @@ def agent_activity_case_insensitive(calls: DataFrame, brands: DataFrame,
     """
     small = is_small(brands)
     ranks = brand_ranks(brands)
-    joined = calls_with_brand(calls, brands.join(broadcast_if(ranks, small), "brand", "left"),
+    joined = calls_with_brand(spread_over_cores(calls),
+                              brands.join(broadcast_if(ranks, small), "brand", "left"),
                               case_sensitive=False, small=small)
     agg = (joined.withColumn("agent_key", F.lower("agent"))
            .groupBy(*DAY_KEYS, "agent_key")
@@ -116,7 +119,7 @@ def agent_activity_case_insensitive(calls: DataFrame, brands: DataFrame,
 def agent_activity_by_brand(calls: DataFrame, brands: DataFrame,
                             excluded=EXCLUDED_CODES) -> DataFrame:
     """Activity split by brand: an agent selling several brands gets a row per brand."""
-    joined = calls_with_brand(calls, brands)
+    joined = calls_with_brand(spread_over_cores(calls), brands)
     agg = joined.groupBy(*DAY_KEYS, "brand", "agent").agg(*_measures(True, excluded))
     return agg.select(*DAY_KEYS, "brand", "agent", "total_calls", "initiated_calls",
                       "unique_contacts", "contacts",

@@ -12,6 +12,7 @@ from callsight.functions import timeofday as tod
 from callsight.functions.joins import broadcast_if, broadcast_if_small
 from callsight.functions.numbers import EXCLUDED_CODES, code_counts
 from callsight.schemas import CALL_COLUMNS
+from callsight.sources.tables import spread_over_cores
 
 
 def calls_for_date(calls: DataFrame, as_of: dt.date | str | Column) -> DataFrame:
@@ -80,7 +81,7 @@ def current_calls(calls: DataFrame) -> DataFrame:
     task, and the result does not depend on arrival order or batch splitting.
     """
     rest = [c for c in CALL_COLUMNS if c != "call_id"]
-    latest = (calls.where(F.col("call_id").isNotNull())
+    latest = (spread_over_cores(calls).where(F.col("call_id").isNotNull())
               .groupBy("call_id")
               .agg(_greatest_version(rest)))
     return latest.select("call_id", *[F.col(f"_v.{c}").alias(c) for c in rest]).select(*CALL_COLUMNS)

@@ -26,8 +26,10 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
 
     A large table is read as many file splits and is left alone. A table held
     in a few large files (one task each) would leave most cores idle through
-    the CPU-heavy first stage (text parsing, pattern matching, partial
-    aggregation), so its rows are spread first. Filters still reach the scan.
+    a CPU-heavy first stage (pattern matching, many measures per row), so the
+    operators doing such work spread their input first; light operators do not,
+    as the extra exchange would cost more than it saves. Filters still reach
+    the scan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -36,7 +38,7 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
 
 
 def read_calls(spark: SparkSession, base: str) -> DataFrame:
-    return spread_over_cores(read_table(spark, base, "call_history"))
+    return read_table(spark, base, "call_history")
 
 
 def read_brands(spark: SparkSession, base: str) -> DataFrame:
