@@ -1,4 +1,7 @@
-"""Agent activity on a small literal table with the awkward cases spelled out."""
+"""Agent activity on a small literal table with the awkward cases spelled out.
+
+The call rows are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Extraction, KPI and ranking rules on small hand-written pages."""
+"""Extraction, KPI and ranking rules on small hand-written pages.
+
+All pages, names and figures here are made up for the tests.
+"""
 
 from __future__ import annotations
 
