@@ -97,3 +97,19 @@ def test_daily_run_resumes_without_duplicates(spark, tmp_dir):
     assert all((r.subject is None) == (r.status != "ok") or r.status == "ok" for r in first)
     manifest = spark.read.parquet(os.path.join(root, "manifest"))
     assert manifest.count() == manifest.dropDuplicates(["report", "dealer_id", "report_date"]).count()
+
+
+def test_daily_run_after_a_stop_matches_a_clean_run(spark, tmp_dir):
+    from callsight.plans import reports
+    base = scale_dir("sf0.01")
+    day = reports.latest_report_day(spark, base)
+    clean = reports.daily_reports_run(spark, base, day, os.path.join(tmp_dir, "clean")).collect()
+    stopped = os.path.join(tmp_dir, "stopped")
+    # A run that stopped after the activity report: its outputs and marker exist, nothing else.
+    reports.activity_report(spark, base, day, stopped)
+    marker = spark.createDataFrame([("activity", day, True)], "report string, report_date date, done boolean")
+    reports._write_by_date(marker, os.path.join(stopped, "done"))
+    resumed = reports.daily_reports_run(spark, base, day, stopped).collect()
+    assert sorted(map(tuple, resumed), key=str) == sorted(map(tuple, clean), key=str)
+    bodies = spark.read.parquet(os.path.join(stopped, "bodies"))
+    assert bodies.count() == bodies.dropDuplicates(["report", "dealer_id", "report_date"]).count()
