@@ -29,13 +29,15 @@ from callsight.llm.store import read, stage
 SHINGLE = 5
 PERCENT = 80
 # Matches asked for, as a divisor of the set size: few for short prefixes, many for long ones.
-SHORT, LONG = 20, 6
+SHORT, LONG = 5, 2
 # Counters of the corpus-wide shingle sketch; 65,536 numbers, whatever the size of the corpus.
 SKETCH_BITS = 16
 # A counter so many times above the median holds a shingle that is common in the corpus.
 COMMON_TIMES = 2
 # A long prefix is used where this share of the short one is common in the corpus.
 COMMON_SHARE = 0.05
+# Bits that tell most rows outside the candidates before they are shuffled: 2 MB.
+FILTER_BITS = 24
 # Sets compared at once: at most so many documents on each side.
 BLOCK = 1000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -229,6 +231,28 @@ def compare(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
+def only_marked(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``row`` is not in ``wanted``.
+
+    A join must still follow. The marks have a fixed size: with very many wanted
+    rows, fewer others are left out.
+    """
+    at = F.pmod("row", F.lit(1 << FILTER_BITS))
+    words = wanted.groupBy(F.shiftright(at, 6).alias("at")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(row, {1 << FILTER_BITS}) & 63 as int))")).alias("bits"))
+    marks = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    for word in words.toLocalIterator():
+        marks[word["at"]] = word["bits"]
+    marks = rows.sparkSession.sparkContext.broadcast(marks.view(np.uint8))
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = batch.column("row").to_numpy() & ((1 << FILTER_BITS) - 1)
+            yield batch.filter(pa.array((marks.value[bit >> 3] >> (bit & 7)) & 1 == 1))
+
+    return rows.mapInArrow(marked, rows.schema)
+
+
 def set_bytes(texts: pa.Array) -> pa.Array:
     return pa.array([shingle_set(t.as_py()).tobytes() for t in texts], pa.binary())
 
@@ -267,7 +291,7 @@ def compare_groups(texts: DataFrame, classes: DataFrame, groups: DataFrame) -> D
     placed = groups.join(sizes, "group").select(
         "class", "group", F.when(F.col("members") <= BLOCK, packed).otherwise(pairs).alias("blocks"))
     wanted = stage(placed.join(classes, "class").select("row", "class", "group", "blocks"), "compared-classes")
-    sets = texts.join(wanted, "row").select("class", "group", "blocks", F.arrow_udf(set_bytes, "binary")("text").alias("shingles"))
+    sets = only_marked(texts, wanted).join(wanted, "row").select("class", "group", "blocks", F.arrow_udf(set_bytes, "binary")("text").alias("shingles"))
     once = sets.dropDuplicates(["class"])
     return (once.select("class", "group", "shingles", F.explode("blocks").alias("block"))
             .groupBy("block").applyInPandas(compare, "a long, b long"))
