@@ -45,6 +45,9 @@ BASE = 0xD1342543DE82EF97
 INVERSE = pow(BASE, -1, 1 << 64)
 TABLES: dict[int, np.ndarray] = {}
 
+# Shingles that a Python worker holds at once, beyond those of the text at hand.
+HELD = 500_000
+
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -113,17 +116,28 @@ def matches(n: int, divisor: int) -> int:
     return 1 + n // divisor
 
 
+def held_sets(texts: pa.Array) -> Iterator[list[np.ndarray]]:
+    """The shingle sets of ``texts`` in order, in lists of about HELD shingles."""
+    sets, size = [], 0
+    for text in texts:
+        sets.append(shingle_set(text.as_py()))
+        size += len(sets[-1])
+        if size >= HELD:
+            yield sets
+            sets, size = [], 0
+    if sets:
+        yield sets
+
+
 def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(row, doc_id, class, n) of every document; then the partition's sketch as rows (null, null, bin, count)."""
     counts = np.zeros(1 << SKETCH_BITS, np.int64)
     for batch in batches:
-        classes, sizes, bins = [], [], [np.empty(0, np.int64)]
-        for text in batch.column("text"):
-            shingles = shingle_set(text.as_py())
-            classes.append(class_of(shingles) if len(shingles) else None)
-            sizes.append(len(shingles))
-            bins.append(sketch_bin(shingles))
-        counts += np.bincount(np.concatenate(bins), minlength=len(counts))
+        classes, sizes = [], []
+        for shingles in held_sets(batch.column("text")):
+            classes += [class_of(s) if len(s) else None for s in shingles]
+            sizes += [len(s) for s in shingles]
+            counts += np.bincount(sketch_bin(np.concatenate(shingles)), minlength=len(counts))
         yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "doc_id": batch.column("doc_id"),
                                           "class": pa.array(classes, pa.int64()), "n": pa.array(sizes, pa.int64())})
     used = np.flatnonzero(counts)
@@ -135,11 +149,10 @@ def prefix_writer(common: np.ndarray, n_buckets: int):
     """Emits each document's prefix, dealt into buckets of shingles: (bucket, long, shingles, classes)."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for sets in (sets for batch in batches for sets in held_sets(batch.column("text"))):
             prefixes: dict[bool, tuple[list, list]] = {False: ([], []), True: ([], [])}
             seen = set()
-            for text in batch.column("text"):
-                shingles = shingle_set(text.as_py())
+            for shingles in sets:
                 n = len(shingles)
                 if not n or (own := class_of(shingles)) in seen:
                     continue
@@ -207,6 +220,7 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
         part = np.zeros((len(sets), 4096), np.float32)
         part[owner[a:b], column[a:b] - start] = 1
         common += part @ part.T
+    common = common.astype(np.int64)
     similar = 100 * common >= PERCENT * (sizes[:, None] + sizes[None, :] - common)
     np.fill_diagonal(similar, True)
     labels = np.arange(len(sets))
@@ -298,7 +312,7 @@ def compare_groups(texts: DataFrame, classes: DataFrame, groups: DataFrame) -> D
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, n, component_id) for every row of ``docs`` (doc_id: long, text).
+    """(row, doc_id, n_shingles, component, component_id) for every row of ``docs`` (doc_id: long, text).
 
     component_id is the smallest doc_id that links lead to. A null, empty or
     wordless text has an empty set and is its own component. Repeated rows and
@@ -318,12 +332,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = components(links).withColumnsRenamed({"node": "class"})
     named = classes.join(members, "class", "left").withColumn("component", F.coalesce("component", "class"))
     first = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    label = stage(named.join(first, "component").select("class", "component_id"), "components")
+    label = stage(named.join(first, "component").select("class", "component", "component_id"), "components")
     return rows.join(label, "class", "left").select(
-        "row", "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("class").isNull(), F.col("doc_id"))
+        "row", "doc_id", F.col("n").alias("n_shingles"), "component", F.when(F.col("class").isNull(), F.col("doc_id"))
         .otherwise(F.col("component_id")).alias("component_id"))
 
 
+def keep_one_copy(docs: DataFrame) -> DataFrame:
+    """One row of each component, that of the smallest doc_id, with its columns as they were.
+
+    Rows without words are no copies of each other and all stay.
+    """
+    found = near_duplicates(docs)
+    alone = found.where("n_shingles = 0").select("row", F.lit(False).alias("repeated"))
+    first = F.min_by(F.struct("row", "n"), F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    copies = (found.where("n_shingles > 0").groupBy("component", "row", "doc_id").agg(F.count("*").alias("n"))
+              .groupBy("component").agg(first.alias("first")))
+    kept = stage(copies.select("first.row", (F.col("first.n") > 1).alias("repeated")).union(alone.distinct()), "kept-rows")
+    chosen = docs.withColumn("_row", row_key()).join(kept.withColumnRenamed("row", "_row"), "_row")
+    if kept.where("repeated").isEmpty():
+        return chosen.select(*docs.columns)
+    return (chosen.where(~F.col("repeated")).select(*docs.columns).union(
+        chosen.where("repeated").dropDuplicates(["_row"]).select(*docs.columns)))
+
+
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its number of shingles and its component of near copies."""
     return near_duplicates(read(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
