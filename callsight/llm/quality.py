@@ -129,6 +129,16 @@ def judge_quality(docs: DataFrame, *keep: str) -> DataFrame:
         (~F.col("base_failed") & inside).alias("kept"), "distance")
 
 
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are kept, with their columns as they were.
+
+    Rows are found again by doc_id and text, of which equal rows share the verdict.
+    """
+    key = F.xxhash64("doc_id", "text", "lang", "source")
+    rejected = judge_quality(docs.withColumn("_row", key), "_row").where(~F.col("kept")).select("_row").distinct()
+    return docs.withColumn("_row", key).join(stage(rejected, "rejected"), "_row", "left_anti").select(*docs.columns)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality verdict on every document."""
     return judge_quality(read(spark, folder, "documents"), "doc_id")
