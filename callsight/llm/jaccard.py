@@ -14,8 +14,8 @@ sets) are one class from the start and take part once.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -245,11 +245,11 @@ def compare(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def only_marked(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose ``row`` is not in ``wanted``.
+def maybe_in(wanted: DataFrame):
+    """A function of a row key that is true for all keys in ``wanted`` and few others.
 
-    A join must still follow. The marks have a fixed size: with very many wanted
-    rows, fewer others are left out.
+    It spares most rows a shuffle, but a join must still follow. The marks have a
+    fixed size: with very many wanted rows, fewer others are told apart.
     """
     at = F.pmod("row", F.lit(1 << FILTER_BITS))
     words = wanted.groupBy(F.shiftright(at, 6).alias("at")).agg(
@@ -257,14 +257,13 @@ def only_marked(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     marks = np.zeros(1 << FILTER_BITS - 6, np.int64)
     for word in words.toLocalIterator():
         marks[word["at"]] = word["bits"]
-    marks = rows.sparkSession.sparkContext.broadcast(marks.view(np.uint8))
+    marks = wanted.sparkSession.sparkContext.broadcast(marks.view(np.uint8))
 
-    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bit = batch.column("row").to_numpy() & ((1 << FILTER_BITS) - 1)
-            yield batch.filter(pa.array((marks.value[bit >> 3] >> (bit & 7)) & 1 == 1))
+    def marked(rows: pa.Array) -> pa.Array:
+        bit = rows.to_numpy() & ((1 << FILTER_BITS) - 1)
+        return pa.array((marks.value[bit >> 3] >> (bit & 7)) & 1 == 1)
 
-    return rows.mapInArrow(marked, rows.schema)
+    return F.arrow_udf(marked, "boolean")
 
 
 def set_bytes(texts: pa.Array) -> pa.Array:
@@ -305,7 +304,7 @@ def compare_groups(texts: DataFrame, classes: DataFrame, groups: DataFrame) -> D
     placed = groups.join(sizes, "group").select(
         "class", "group", F.when(F.col("members") <= BLOCK, packed).otherwise(pairs).alias("blocks"))
     wanted = stage(placed.join(classes, "class").select("row", "class", "group", "blocks"), "compared-classes")
-    sets = only_marked(texts, wanted).join(wanted, "row").select("class", "group", "blocks", F.arrow_udf(set_bytes, "binary")("text").alias("shingles"))
+    sets = texts.where(maybe_in(wanted)("row")).join(wanted, "row").select("class", "group", "blocks", F.arrow_udf(set_bytes, "binary")("text").alias("shingles"))
     once = sets.dropDuplicates(["class"])
     return (once.select("class", "group", "shingles", F.explode("blocks").alias("block"))
             .groupBy("block").applyInPandas(compare, "a long, b long"))
@@ -343,17 +342,17 @@ def keep_one_copy(docs: DataFrame) -> DataFrame:
 
     Rows without words are no copies of each other and all stay.
     """
-    found = near_duplicates(docs)
-    alone = found.where("n_shingles = 0").select("row", F.lit(False).alias("repeated"))
-    first = F.min_by(F.struct("row", "n"), F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
-    copies = (found.where("n_shingles > 0").groupBy("component", "row", "doc_id").agg(F.count("*").alias("n"))
-              .groupBy("component").agg(first.alias("first")))
-    kept = stage(copies.select("first.row", (F.col("first.n") > 1).alias("repeated")).union(alone.distinct()), "kept-rows")
-    chosen = docs.withColumn("_row", row_key()).join(kept.withColumnRenamed("row", "_row"), "_row")
-    if kept.where("repeated").isEmpty():
-        return chosen.select(*docs.columns)
-    return (chosen.where(~F.col("repeated")).select(*docs.columns).union(
-        chosen.where("repeated").dropDuplicates(["_row"]).select(*docs.columns)))
+    found = near_duplicates(docs).where("n_shingles > 0").groupBy("component", "row", "doc_id").agg(F.count("*").alias("n"))
+    first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    chosen = found.groupBy("component").agg(first.alias("first"))
+    # Rows that go, and chosen ones that occur several times, of which one stays.
+    touched = stage(found.join(chosen, "component").where("row != first or n > 1")
+                    .select("row", (F.col("row") == F.col("first")).alias("stays")), "copies")
+    keyed = docs.withColumn("_row", row_key()).withColumn("_maybe", maybe_in(touched)("_row"))
+    doubtful = keyed.where("_maybe").join(touched.withColumnRenamed("row", "_row"), "_row", "left")
+    again = doubtful.where("stays").dropDuplicates(["_row"])
+    return reduce(DataFrame.union, [part.select(*docs.columns) for part in (
+        keyed.where("not _maybe"), doubtful.where("stays is null"), again)])
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
