@@ -58,7 +58,7 @@ CELL_END = "\ufdd1"
 
 def _id_attr(element_id: str) -> str:
     q = re.escape(element_id)
-    return rf"""\sid\s*=\s*(?:"{q}"|'{q}')"""
+    return rf"""\sid\s*=\s*(?:"(?-i:{q})"|'(?-i:{q})')"""
 
 
 def table_open(table_id: str) -> str:

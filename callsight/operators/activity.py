@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from callsight.functions import timeofday as tod
 from callsight.functions.numbers import EXCLUDED_CODES, code_counts, percent_text
-from callsight.functions.joins import broadcast_if, is_small
 from callsight.operators.calls import calls_with_brand
-from callsight.sources.tables import spread_over_cores
 
 DAY_KEYS = ["dealer_id", "call_date"]
 
@@ -73,14 +71,13 @@ def agent_activity(calls: DataFrame, brands: DataFrame, keys: list[str] | None =
     report for every day in the input.
     """
     keys = DAY_KEYS if keys is None else keys
-    small = is_small(brands)
     ranks = brand_ranks(brands)
-    joined = calls_with_brand(spread_over_cores(calls),
-                              brands.join(broadcast_if(ranks, small), "brand", "left"),
-                              case_sensitive, small)
+    joined = calls_with_brand(calls,
+                              brands.join(ranks, "brand", "left"),
+                              case_sensitive)
     agg = joined.groupBy(*keys, "agent").agg(F.min("brand_rank").alias("_brand_rank"),
                                              *_measures(case_sensitive, excluded, with_order=True))
-    agg = agg.join(broadcast_if(ranks.withColumnRenamed("brand_rank", "_brand_rank"), small),
+    agg = agg.join(ranks.withColumnRenamed("brand_rank", "_brand_rank"),
                    "_brand_rank", "left")
     sort_secs = tod.first_text_seconds(F.col("_min_packed"), F.col("_min_other"))
     agg = agg.withColumn("sort_time", tod.format_24h(sort_secs))
@@ -101,15 +98,14 @@ def agent_activity_case_insensitive(calls: DataFrame, brands: DataFrame,
     The model join, the agent grouping and the two label tests ignore letter
     case (Unicode lower-casing); spaces and Unicode form still matter.
     """
-    small = is_small(brands)
     ranks = brand_ranks(brands)
-    joined = calls_with_brand(spread_over_cores(calls),
-                              brands.join(broadcast_if(ranks, small), "brand", "left"),
-                              case_sensitive=False, small=small)
+    joined = calls_with_brand(calls,
+                              brands.join(ranks, "brand", "left"),
+                              case_sensitive=False)
     agg = (joined.withColumn("agent_key", F.lower("agent"))
            .groupBy(*DAY_KEYS, "agent_key")
            .agg(F.min("brand_rank").alias("_brand_rank"), *_measures(False, excluded)))
-    agg = agg.join(broadcast_if(ranks.withColumnRenamed("brand_rank", "_brand_rank"), small),
+    agg = agg.join(ranks.withColumnRenamed("brand_rank", "_brand_rank"),
                    "_brand_rank", "left")
     return agg.select(*DAY_KEYS, "agent_key", "brand", "total_calls", "initiated_calls",
                       "unique_contacts", "contacts",
@@ -119,7 +115,7 @@ def agent_activity_case_insensitive(calls: DataFrame, brands: DataFrame,
 def agent_activity_by_brand(calls: DataFrame, brands: DataFrame,
                             excluded=EXCLUDED_CODES) -> DataFrame:
     """Activity split by brand: an agent selling several brands gets a row per brand."""
-    joined = calls_with_brand(spread_over_cores(calls), brands)
+    joined = calls_with_brand(calls, brands)
     agg = joined.groupBy(*DAY_KEYS, "brand", "agent").agg(*_measures(True, excluded))
     return agg.select(*DAY_KEYS, "brand", "agent", "total_calls", "initiated_calls",
                       "unique_contacts", "contacts",

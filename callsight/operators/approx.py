@@ -16,7 +16,7 @@ from callsight.functions import timeofday as tod
 DAY_KEYS = ["dealer_id", "call_date"]
 
 
-def approx_unique_contacts(calls: DataFrame, rsd: float = 0.05) -> DataFrame:
+def approx_unique_contacts(calls: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per agent and day, the distinct renewal leads reached with a contact, estimated."""
     contact = F.col("disposition") == "Contacts"
     return calls.groupBy(*DAY_KEYS, "agent").agg(

@@ -9,10 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsight.functions import timeofday as tod
-from callsight.functions.joins import broadcast_if, broadcast_if_small
 from callsight.functions.numbers import EXCLUDED_CODES, code_counts
 from callsight.schemas import CALL_COLUMNS
-from callsight.sources.tables import spread_over_cores
 
 
 def calls_for_date(calls: DataFrame, as_of: dt.date | str | Column) -> DataFrame:
@@ -42,14 +40,12 @@ def contact_code_flag(calls: DataFrame, excluded=EXCLUDED_CODES) -> DataFrame:
                         code_counts(F.col("disposition_id"), excluded).alias("contact_flag"))
 
 
-def calls_with_brand(calls: DataFrame, brands: DataFrame, case_sensitive: bool = True,
-                     small: bool | None = None) -> DataFrame:
+def calls_with_brand(calls: DataFrame, brands: DataFrame, case_sensitive: bool = True) -> DataFrame:
     """Attach every brand listed for the call's model; unmatched calls keep one row.
 
-    A model listed twice doubles its calls, as a plain left join does. The brand
-    list is a small dimension, broadcast after a size check (``small``, when the
-    caller has already checked it), so the call table is never shuffled for this
-    join.
+    A model listed twice doubles its calls, as a plain left join does. Spark
+    broadcasts the brand list while its size in bytes allows, and then does not
+    shuffle the call table.
     """
     carried = [c for c in brands.columns if c != "model"]
     if case_sensitive:
@@ -59,7 +55,6 @@ def calls_with_brand(calls: DataFrame, brands: DataFrame, case_sensitive: bool =
         dim = brands.select(F.lower("model").alias("_dim_model"), *carried)
         on = F.lower(calls["model"]) == F.col("_dim_model")
     dim = dim.where(F.col("_dim_model").isNotNull())
-    dim = broadcast_if_small(dim) if small is None else broadcast_if(dim, small)
     return calls.join(dim, on, "left").drop("_dim_model")
 
 
@@ -81,7 +76,7 @@ def current_calls(calls: DataFrame) -> DataFrame:
     task, and the result does not depend on arrival order or batch splitting.
     """
     rest = [c for c in CALL_COLUMNS if c != "call_id"]
-    latest = (spread_over_cores(calls).where(F.col("call_id").isNotNull())
+    latest = (calls.where(F.col("call_id").isNotNull())
               .groupBy("call_id")
               .agg(_greatest_version(rest)))
     return latest.select("call_id", *[F.col(f"_v.{c}").alias(c) for c in rest]).select(*CALL_COLUMNS)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsight.functions import timeofday as tod
-from callsight.functions.joins import broadcast_if_small
 from callsight.functions.numbers import EXCLUDED_CODES, code_counts, percent_text
 from callsight.functions.text import WHITESPACE_RUN
 from callsight.operators.calls import calls_with_brand
@@ -57,7 +56,7 @@ def hourly_call_volume(calls: DataFrame) -> DataFrame:
 def disposition_code_mix(calls: DataFrame, codes: DataFrame, excluded=EXCLUDED_CODES) -> DataFrame:
     """How each dealer's calls spread over disposition codes."""
     counts = calls.groupBy("dealer_id", "disposition_id").agg(F.count(F.lit(1)).alias("calls"))
-    dims = broadcast_if_small(codes.select("disposition_id", "label", "primary_disposition"))
+    dims = (codes.select("disposition_id", "label", "primary_disposition"))
     out = counts.join(dims, "disposition_id", "left")
     dealer_total = F.sum("calls").over(Window.partitionBy("dealer_id"))
     excluded_flag = F.when(F.col("disposition_id").isNotNull(),

@@ -54,14 +54,15 @@ def _clean(name: str | Column) -> Column:
 
 
 def _total(name: str | Column) -> Column:
+    """Sum of the clean values; NULL when it passes the range of a bigint."""
     return F.aggregate(_values(name), F.lit(0).cast("bigint"),
-                       lambda acc, v: acc + F.coalesce(v, F.lit(0).cast("bigint")))
+                       lambda acc, v: F.try_add(acc, F.coalesce(v, F.lit(0).cast("bigint"))))
 
 
 def _sum_or_null(name: str | Column) -> Column:
     """Sum of the clean values; NULL when no cell under the column is clean."""
     vals = F.filter(_values(name), lambda v: v.isNotNull())
-    return F.when(F.size(vals) > 0, F.aggregate(vals, F.lit(0).cast("bigint"), lambda a, v: a + v))
+    return F.when(F.size(vals) > 0, F.aggregate(vals, F.lit(0).cast("bigint"), lambda a, v: F.try_add(a, v)))
 
 
 def scorecard_rows(tables: DataFrame) -> DataFrame:
@@ -117,8 +118,8 @@ def kpi_rows(tables: DataFrame) -> DataFrame:
     cols = MEASURES["insurance"]
     calls, contacts, fresh, cancel, reappt = [_total(c) for c in cols]
     valid = F.col("reason").isNull()
-    for c in cols:
-        valid = valid & _clean(c)
+    for c, total in zip(cols, (calls, contacts, fresh, cancel, reappt), strict=True):
+        valid = valid & _clean(c) & total.isNotNull()
     valid = F.coalesce(valid & (agents > 0) & (calls > 0), F.lit(False))
 
     def keep(x: Column) -> Column:
@@ -365,7 +366,7 @@ def scorecard_total_check(tables: DataFrame) -> DataFrame:
     others = F.filter(_rows(), lambda r, i: i != F.col("_total_pos") - 1)
     vals = F.transform(others, lambda r: strict_integer(F.get(r, idx - 1)))
     clean = F.filter(vals, lambda v: v.isNotNull())
-    rows_sum = F.aggregate(clean, F.lit(0).cast("bigint"), lambda a, v: a + v)
+    rows_sum = F.aggregate(clean, F.lit(0).cast("bigint"), lambda a, v: F.try_add(a, v))
     total_value = strict_integer(F.get(F.get(_rows(), F.col("_total_pos") - 1), idx - 1))
     return staged.select("dealer_id", "board", "report_date", "page_id", "measure",
                          rows_sum.alias("rows_sum"), total_value.alias("total_value"),

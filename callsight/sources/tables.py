@@ -21,22 +21,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(base, name))
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin over the cores when the scan yields fewer tasks.
-
-    A large table is read as many file splits and is left alone. A table held
-    in a few large files (one task each) would leave most cores idle through
-    a CPU-heavy first stage (pattern matching, many measures per row), so the
-    operators doing such work spread their input first; light operators do not,
-    as the extra exchange would cost more than it saves. Filters still reach
-    the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_calls(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "call_history")
 
