@@ -160,15 +160,14 @@ def _rank_problem(board: str) -> Column:
             .when(unclean, F.lit("bad_cell")))
 
 
-def _order(desc: bool):
-    def cmp(left: Column, right: Column) -> Column:
-        first = (left["metric"] > right["metric"]) if desc else (left["metric"] < right["metric"])
-        second = (left["metric"] < right["metric"]) if desc else (left["metric"] > right["metric"])
-        return (F.when(first, F.lit(-1)).when(second, F.lit(1))
-                .when(left["row_pos"] < right["row_pos"], F.lit(-1))
-                .when(left["row_pos"] > right["row_pos"], F.lit(1))
-                .otherwise(F.lit(0)))
-    return cmp
+def _highest_first(items: Column, k: int) -> Column:
+    """The ``k`` items of the largest metric; ties keep the page's order.
+
+    The bitwise complement turns the order of integers round without overflow.
+    """
+    keyed = F.transform(items, lambda x: F.struct(
+        F.bitwise_not(x["metric"]).alias("order"), x["row_pos"].alias("row_pos"), x.alias("item")))
+    return F.transform(F.slice(F.sort_array(keyed), 1, k), lambda x: x["item"])
 
 
 def ranked_pages(tables: DataFrame, board: str, k: int = TOP_K, latest: bool = True) -> DataFrame:
@@ -194,9 +193,9 @@ def ranked_pages(tables: DataFrame, board: str, k: int = TOP_K, latest: bool = T
     return staged.select(
         "dealer_id", "board", "report_date", "page_id", "headers", "rows", "reject_reason",
         "rankable", "n_rows",
-        F.when(F.col("rankable"), F.slice(F.array_sort("_items", _order(True)), 1, k))
+        F.when(F.col("rankable"), _highest_first(F.col("_items"), k))
         .otherwise(empty).alias("top"),
-        F.when(F.col("rankable"), F.slice(F.array_sort("_items", _order(False)), 1, k))
+        F.when(F.col("rankable"), F.slice(F.sort_array("_items"), 1, k))
         .otherwise(empty).alias("bottom"),
     )
 

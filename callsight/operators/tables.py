@@ -42,12 +42,14 @@ def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, partition
     """Merge ``batch`` into the table at ``path``.
 
     ``combine`` turns the union of the stored rows of the touched partitions and
-    the batch into the new content of those partitions.
+    the batch into the new content of those partitions. The touched partition
+    values (days or buckets, never keys) are read first and filter the stored
+    table, so the scan opens no other partition.
     """
     if table_exists(spark, path):
         stored = spark.read.schema(schema).parquet(path)
-        touched = batch.select(partition_col).distinct()
-        stored = stored.join(touched, partition_col, "left_semi")
+        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        stored = stored.where(F.col(partition_col).isin([v for v in touched if v is not None]))
         merged = combine(stored.unionByName(batch.select(*schema.fieldNames())))
         merged = merged.checkpoint(eager=True)
     else:

@@ -5,14 +5,24 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callsight.operators import extract, pages_store, scorecard
 from callsight.session import new_output_dir
 from callsight.sources.tables import read_calls, read_pages
 
 
-def page_tables(spark: SparkSession, base: str) -> DataFrame:
-    return extract.page_tables(read_pages(spark, base))
+def page_tables(spark: SparkSession, base: str, board: str | None = None, from_date: dt.date | str | None = None,
+                to_date: dt.date | str | None = None) -> DataFrame:
+    """Extracted tables of the saved pages; board and dates are filtered before any page is parsed."""
+    pages = read_pages(spark, base)
+    if board is not None:
+        pages = pages.where(F.col("board") == board)
+    if from_date is not None:
+        pages = pages.where(F.col("report_date") >= F.lit(from_date).cast("date"))
+    if to_date is not None:
+        pages = pages.where(F.col("report_date") <= F.lit(to_date).cast("date"))
+    return extract.page_tables(pages)
 
 
 def html_table_headers(spark: SparkSession, base: str) -> DataFrame:
@@ -44,11 +54,11 @@ def scorecard_bad_cells(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scorecard_kpis(spark: SparkSession, base: str) -> DataFrame:
-    return scorecard.scorecard_kpis(page_tables(spark, base))
+    return scorecard.scorecard_kpis(page_tables(spark, base, "insurance"))
 
 
 def _ranking(spark: SparkSession, base: str, board: str, which: str) -> DataFrame:
-    ranked = scorecard.ranked_pages(page_tables(spark, base), board)
+    ranked = scorecard.ranked_pages(page_tables(spark, base, board), board)
     metric = "fresh_appt" if board == "insurance" else "fresh_bookings"
     return scorecard.ranking_rows(ranked, which, metric)
 
@@ -98,7 +108,8 @@ def kpi_day_over_day(spark: SparkSession, base: str) -> DataFrame:
 def agent_period_fresh_ranking(spark: SparkSession, base: str, from_date: dt.date | str | None = None,
                                to_date: dt.date | str | None = None) -> DataFrame:
     """Ten agents per dealer with the most fresh bookings; the whole period by default."""
-    return scorecard.agent_period_fresh_ranking(scorecard_history(spark, base), from_date, to_date)
+    history = scorecard.scorecard_history(page_tables(spark, base, "insurance", from_date, to_date))
+    return scorecard.agent_period_fresh_ranking(history, from_date, to_date)
 
 
 def top_agent_streaks(spark: SparkSession, base: str) -> DataFrame:

@@ -95,8 +95,12 @@ def test_daily_run_resumes_without_duplicates(spark, tmp_dir):
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, again), key=str)
     assert {r.status for r in first} <= {"ok", "rejected", "no_data"}
     assert all((r.subject is None) == (r.status != "ok") or r.status == "ok" for r in first)
-    manifest = spark.read.parquet(os.path.join(root, "manifest"))
-    assert manifest.count() == manifest.dropDuplicates(["report", "dealer_id", "report_date"]).count()
+    folders = reports.current_builds(spark, root, day)
+    assert set(folders) == {"activity", "insurance", "service"}
+    for report, folder in folders.items():
+        manifest = spark.read.parquet(f"{folder}/manifest")
+        assert {r.report for r in manifest.collect()} <= {report}
+        assert manifest.count() == manifest.dropDuplicates(["report", "dealer_id", "report_date"]).count()
 
 
 def test_daily_run_after_a_stop_matches_a_clean_run(spark, tmp_dir):
@@ -105,11 +109,15 @@ def test_daily_run_after_a_stop_matches_a_clean_run(spark, tmp_dir):
     day = reports.latest_report_day(spark, base)
     clean = reports.daily_reports_run(spark, base, day, os.path.join(tmp_dir, "clean")).collect()
     stopped = os.path.join(tmp_dir, "stopped")
-    # A run that stopped after the activity report: its outputs and marker exist, nothing else.
+    # A run that stopped within the second report: the first is finished, the other has bodies only.
     reports.activity_report(spark, base, day, stopped)
-    marker = spark.createDataFrame([("activity", day, True)], "report string, report_date date, done boolean")
-    reports._write_by_date(marker, os.path.join(stopped, "done"))
+    finished = reports.current_builds(spark, stopped, day)
+    half = spark.createDataFrame([("insurance", 1, day, "half")], "report string, dealer_id long, report_date date, html string")
+    half.write.partitionBy("report_date").parquet(os.path.join(stopped, "build-half", "bodies"))
     resumed = reports.daily_reports_run(spark, base, day, stopped).collect()
     assert sorted(map(tuple, resumed), key=str) == sorted(map(tuple, clean), key=str)
-    bodies = spark.read.parquet(os.path.join(stopped, "bodies"))
-    assert bodies.count() == bodies.dropDuplicates(["report", "dealer_id", "report_date"]).count()
+    folders = reports.current_builds(spark, stopped, day)
+    assert folders["activity"] == finished["activity"] and "half" not in folders["insurance"]
+    for folder in folders.values():
+        bodies = spark.read.parquet(f"{folder}/bodies")
+        assert bodies.count() == bodies.dropDuplicates(["report", "dealer_id", "report_date"]).count()
