@@ -29,7 +29,7 @@ SEQUENCE = 2048
 BATCH = 64
 END_ID = 2
 # A space between other white space: the tokenizer may put the run into one token.
-WHITE_SPACE_RUN = r"\s \s|^ | $"
+WHITE_SPACE_RUN = r" (?<=\s )\s"
 
 
 def load_byte_bpe(model: bytes):
@@ -37,7 +37,9 @@ def load_byte_bpe(model: bytes):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(model.decode())
     tokenizer.encode_special_tokens = True
-    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    # The vocabulary writes a space as this letter.
+    spaced = np.array([(tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(tokenizer.get_vocab_size())])
+    return lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, spaced
 
 
 class SequenceWriter:
@@ -153,7 +155,7 @@ def document_ids(folder: str):
 def tokenized_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """All documents written as token files and read back: place, length and checksum of each."""
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
-        encoder = WordEncoder(file.read(), load_byte_bpe, "", " ", WHITE_SPACE_RUN, "uint16")
+        encoder = WordEncoder(file.read(), load_byte_bpe, WHITE_SPACE_RUN, "uint16")
     out = new_output_dir(spark, "tokens")
     index = write_token_files(read(spark, folder, "documents"), encoder, out)
     parts = index.groupBy("part").agg(F.sum("n_tokens").alias("size"))

@@ -7,49 +7,63 @@ from collections.abc import Callable
 
 import numpy as np
 
-# Distinct words kept by a worker; beyond that it starts anew. About 150 bytes each.
-KEPT_WORDS = 600_000
+# Words stored before the oldest are given up; a worker keeps twice as many. About 150 bytes each.
+KEPT_WORDS = 300_000
 
 
 class WordEncoder:
     """Token ids of texts for tokenizers that never join a word with the space behind it.
 
-    Texts in which ``special`` finds a place where spaces do belong together are
-    encoded whole; all others word by word, with the same result.
+    Texts that begin or end with a space, or in which ``special`` finds a place
+    where spaces do belong together, are encoded whole; all others word by word,
+    with the same result.
 
     Sent to the workers as a broadcast, so that a worker keeps one instance, with
     its words, over all tasks it runs. ``load`` makes the encoder from the
-    tokenizer's file: ``encode(texts)`` gives a list of ids for each text.
+    tokenizer's file: a function from a text to its ids, and an array that tells
+    for each id whether its token begins with a space.
     """
 
-    def __init__(self, model: bytes, load: Callable, first: str, later: str, special: str, dtype: str):
-        self.model, self.load, self.first, self.later = model, load, first, later
+    def __init__(self, model: bytes, load: Callable, special: str, dtype: str):
+        self.model, self.load = model, load
         self.special, self.dtype = re.compile(special), np.dtype(dtype)
-        self.encode, self.known = None, {}
+        self.encode, self.spaced, self.known, self.older = None, None, {}, {}
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"encode": None, "known": {}}
+        return self.__dict__ | {"encode": None, "spaced": None, "known": {}, "older": {}}
 
-    def whole(self, texts: list[str]) -> list[np.ndarray]:
+    def whole(self, text: str) -> np.ndarray:
         """Ids by the tokenizer itself, without the word store."""
         if self.encode is None:
-            self.encode = self.load(self.model)
-        return [np.array(ids, self.dtype) for ids in self.encode(texts)]
+            self.encode, self.spaced = self.load(self.model)
+        return np.array(self.encode(text), self.dtype)
+
+    def learn(self, words: set[str]) -> None:
+        """Store ``words``, taken over from the older store where it has them."""
+        new = []
+        for word in words:
+            if word in self.older:
+                self.known[word] = self.older[word]
+            else:
+                new.append(word)
+        text = " ".join(["", *new])
+        if self.special.search(text) or text[-1:] == " ":
+            self.known.update((word, self.whole(" " + word).tobytes()) for word in new)
+        elif new:
+            # One call for all: each word begins at a token with a space.
+            ids = self.whole(text)
+            data, cuts = ids.tobytes(), (np.flatnonzero(self.spaced[ids]) * ids.itemsize).tolist()
+            self.known.update(zip(new, map(data.__getitem__, map(slice, cuts, [*cuts[1:], len(data)])), strict=True))
 
     def ids(self, text: str) -> np.ndarray:
         """The ids that the tokenizer gives the whole ``text``."""
-        if not text or self.special.search(text):
-            return self.whole([text])[0] if text else np.empty(0, self.dtype)
-        words = text.split(" ")
-        head = self.first + words[0]
-        words = [self.later + w for w in words]
-        words[0] = head
-        known = self.known
-        missing = list({w for w in words if w not in known})
-        if missing:
-            if len(known) > KEPT_WORDS:
-                known.clear()
-                missing = list(set(words))
-            for word, ids in zip(missing, self.whole(missing), strict=True):
-                known[word] = ids.tobytes()
-        return np.frombuffer(b"".join([known[w] for w in words]), self.dtype)
+        if not text:
+            return np.empty(0, self.dtype)
+        if text[0] == " " or text[-1] == " " or self.special.search(text):
+            return self.whole(text)
+        first, *words = text.split(" ")
+        if len(self.known) > KEPT_WORDS:
+            self.older, self.known = self.known, {}
+        if missing := set(words).difference(self.known):
+            self.learn(missing)
+        return np.frombuffer(b"".join([self.whole(first).tobytes(), *map(self.known.__getitem__, words)]), self.dtype)

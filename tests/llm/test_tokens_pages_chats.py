@@ -17,7 +17,7 @@ def test_token_files_hold_the_ids(spark, documents, tmp_path):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    encoder = WordEncoder(open(path, "rb").read(), token_files.load_byte_bpe, "", " ", token_files.WHITE_SPACE_RUN, "uint16")
+    encoder = WordEncoder(open(path, "rb").read(), token_files.load_byte_bpe, token_files.WHITE_SPACE_RUN, "uint16")
     texts = [(1, "the the word\n \nnext"), (2, None), (3, "x" * 300 + "  y"), (4, " é 's \t z ")]
     index = token_files.write_token_files(documents(texts), encoder, str(tmp_path / "t"), length=8)
     rows = index.mapInArrow(token_files.document_ids(str(tmp_path / "t")),
@@ -27,6 +27,17 @@ def test_token_files_hold_the_ids(spark, documents, tmp_path):
         i: (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for i, ids in expected.items()}
 
 
+def test_word_store_gives_the_ids_of_the_whole_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
+        encoder = WordEncoder(file.read(), token_files.load_byte_bpe, token_files.WHITE_SPACE_RUN, "uint16")
+    rnd = random.Random(3)
+    for k in range(5000):
+        if k % 10 == 0:
+            encoder.older, encoder.known = encoder.known, {}
+        text = "".join(rnd.choices(" \n\tab\u00e9.,1'\u3000\u00a0", k=rnd.randint(0, 12)))
+        assert encoder.ids(text).tolist() == encoder.whole(text).tolist(), repr(text)
+
+
 def test_chunked_encoding_equals_the_library(documents):
     import sentencepiece
     model = pieces.read_model()
