@@ -1,14 +1,20 @@
 """Writing and merging stored tables.
 
 Tables are folders of Parquet files partitioned on one column. A merge reads
-only the partitions a batch touches, combines them with the batch, cuts the
-lineage with a checkpoint (so the overwrite never reads the files it replaces)
-and replaces just those partitions. Re-running the same batch therefore leaves
-the table as it was.
+only the partitions a batch touches, combines them with the batch and replaces
+just those partitions. Re-running the same batch therefore leaves the table as
+it was.
+
+Replacing files is not atomic. So the new content is first written whole to a
+folder beside the table (``<table>-merges``), and the table is overwritten from
+there. If a job stops during the overwrite, the next merge finds that folder and
+finishes the work before its own. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +22,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Markers in a merge's folder: its content is complete; a later job put it into the table.
+READY, APPLIED = "_ready", "_applied"
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system of ``path`` and its path object there."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether the table folder exists (tables are always read with a declared schema,
     so a folder a stopped first write left empty reads as an empty table)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _hadoop_path(spark, path)
     return fs.exists(hadoop_path)
 
 
@@ -37,6 +51,38 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
+def _overwrite(df: DataFrame, path: str, partition_col: str | None) -> None:
+    if partition_col:
+        write_partitioned(df, path, partition_col)
+    else:
+        df.write.mode("overwrite").parquet(path)
+
+
+def _replace(merged: DataFrame, path: str, partition_col: str | None) -> None:
+    """Put ``merged``, which may read the table itself, into the table at ``path``."""
+    spark = merged.sparkSession
+    folder = f"{path.rstrip('/')}-merges/{time.time_ns():020d}-{uuid.uuid4().hex}"
+    merged.write.parquet(folder)
+    fs, ready = _hadoop_path(spark, f"{folder}/{READY}")
+    fs.create(ready).close()
+    _overwrite(spark.read.schema(merged.schema).parquet(folder), path, partition_col)
+    # The marker goes first: a folder that is half deleted must not count as complete.
+    fs.delete(ready, False)
+    fs.delete(ready.getParent(), True)
+
+
+def finish_stopped_merges(spark: SparkSession, path: str, partition_col: str | None, schema: T.StructType) -> None:
+    """Put complete merges that a stopped job left beside the table into it, oldest first."""
+    fs, merges = _hadoop_path(spark, f"{path.rstrip('/')}-merges")
+    if not fs.exists(merges):
+        return
+    for folder in sorted(status.getPath().toString() for status in fs.listStatus(merges)):
+        applied = _hadoop_path(spark, f"{folder}/{APPLIED}")[1]
+        if table_exists(spark, f"{folder}/{READY}") and not fs.exists(applied):
+            _overwrite(spark.read.schema(schema).parquet(folder), path, partition_col)
+            fs.create(applied).close()
+
+
 def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, partition_col: str,
                      schema: T.StructType, combine: Callable[[DataFrame], DataFrame]) -> None:
     """Merge ``batch`` into the table at ``path``.
@@ -46,26 +92,25 @@ def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, partition
     values (days or buckets, never keys) are read first and filter the stored
     table, so the scan opens no other partition.
     """
+    finish_stopped_merges(spark, path, partition_col, schema)
     if table_exists(spark, path):
         stored = spark.read.schema(schema).parquet(path)
         touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
         stored = stored.where(F.col(partition_col).isin([v for v in touched if v is not None]))
-        merged = combine(stored.unionByName(batch.select(*schema.fieldNames())))
-        merged = merged.checkpoint(eager=True)
+        _replace(combine(stored.unionByName(batch.select(*schema.fieldNames()))), path, partition_col)
     else:
-        merged = combine(batch.select(*schema.fieldNames()))
-    write_partitioned(merged, path, partition_col)
+        write_partitioned(combine(batch.select(*schema.fieldNames())), path, partition_col)
 
 
 def replace_table(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType,
                   combine: Callable[[DataFrame], DataFrame]) -> None:
     """Merge ``batch`` into an unpartitioned table by rewriting it whole."""
+    finish_stopped_merges(spark, path, None, schema)
     if table_exists(spark, path):
         stored = spark.read.schema(schema).parquet(path)
-        merged = combine(stored.unionByName(batch.select(*schema.fieldNames()))).checkpoint(eager=True)
+        _replace(combine(stored.unionByName(batch.select(*schema.fieldNames()))), path, None)
     else:
-        merged = combine(batch.select(*schema.fieldNames()))
-    merged.write.mode("overwrite").parquet(path)
+        combine(batch.select(*schema.fieldNames())).write.mode("overwrite").parquet(path)
 
 
 def with_bucket(df: DataFrame, key: str, buckets: int, name: str = "bucket") -> DataFrame:
