@@ -34,8 +34,8 @@ LABELLED = re.compile(r"""(?<![\w-])([A-Za-z][\w-]{1,30}) ?[=:] ?["']?([^\s"'<>,
 ROUNDS = 3
 MIN_SCORE = 0.5
 MIN_VALUES = 3
-# A label must hold this share of all labelled values, so 1,000 labels at most are kept.
-MIN_SHARE = 0.001
+SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 Span = tuple[str, int, int]
 
@@ -81,11 +81,9 @@ def labelled_values(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.struct([("label", pa.string()), ("value", pa.string()), ("seed", pa.bool_())])))
 
 
-def learn_labels(docs: DataFrame) -> list[str]:
-    """Labels whose values are identifiers, from all of ``docs`` (text)."""
-    values = F.arrow_udf(labelled_values, "array<struct<label: string, value: string, seed: boolean>>")("text")
-    edges = stage(docs.select(F.explode(values).alias("v")).groupBy("v.label", F.xxhash64("v.value").alias("value"))
-                  .agg(F.max("v.seed").alias("seed")), "labelled-values")
+def learn_labels(values: DataFrame) -> DataFrame:
+    """(label): labels whose values are identifiers, from all labelled ``values`` (label, value, seed)."""
+    edges = stage(values.groupBy("label", "value").agg(F.max("seed").alias("seed")), "labelled-values")
     per_label = lambda scored: scored.groupBy("label").agg(F.avg("score").alias("label_score"), F.count("*").alias("n"))
     labels = per_label(edges.withColumn("score", F.col("seed").cast("double")))
     for _ in range(ROUNDS - 1):
@@ -94,27 +92,19 @@ def learn_labels(docs: DataFrame) -> list[str]:
         scored = edges.join(best, "value").select(
             "label", F.when(F.col("known"), 1.0).otherwise(F.col("from_labels")).alias("score"))
         labels = stage(per_label(scored), "label-scores")
-    least = max(MIN_VALUES, MIN_SHARE * edges.count())
-    good = labels.where((F.col("label_score") >= MIN_SCORE) & (F.col("n") >= least))
-    return sorted(r.label for r in good.select("label").collect())
-
+    good = labels.where((F.col("label_score") >= MIN_SCORE) & (F.col("n") >= MIN_VALUES))
+    return stage(good.select("label"), "good-labels")
 
-def span_finder(labels: list[str]):
-    known = frozenset(labels)
 
-    def find(texts: pa.Array) -> pa.Array:
-        out = []
-        for text in texts:
-            text = text.as_py() or ""
-            spans = fixed_spans(text)
-            extra = {m.span() for m in KEY.finditer(text)}
-            if known and ("=" in text or ":" in text):
-                extra |= {m.span(2) for m in LABELLED.finditer(text) if m[1].lower() in known}
-            spans += [("secret", *s) for s in sorted(extra)]
-            out.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
-        return pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
-
-    return find
+def possible_spans(texts: pa.Array) -> pa.Array:
+    """Spans of fixed patterns, of keys of a known shape, and of labelled values with the label as kind."""
+    out = []
+    for text in texts:
+        text = text.as_py() or ""
+        spans = {"fixed": fixed_spans(text), "keys": [("secret", *m.span()) for m in KEY.finditer(text)],
+                 "labelled": [(m[1].lower(), *m.span(2)) for m in LABELLED.finditer(text)] if "=" in text or ":" in text else []}
+        out.append({name: [{"kind": k, "start": a, "end": b} for k, a, b in found] for name, found in spans.items()})
+    return pa.array(out, pa.struct([(name, pa.list_(SPAN)) for name in ("fixed", "keys", "labelled")]))
 
 
 def find_private(docs: DataFrame) -> DataFrame:
@@ -122,8 +112,17 @@ def find_private(docs: DataFrame) -> DataFrame:
 
     A null or empty text has no spans; repeated rows each get theirs.
     """
-    find = F.arrow_udf(span_finder(learn_labels(docs)), "array<struct<kind: string, start: int, end: int>>")
-    return docs.withColumn("_spans", find("text"))
+    values = F.arrow_udf(labelled_values, "array<struct<label: string, value: string, seed: boolean>>")("text")
+    values = stage(docs.select(F.xxhash64("text").alias("_text"), F.explode(values).alias("v")).select(
+        "_text", "v.label", F.xxhash64("v.value").alias("value"), "v.seed"), "values-of-texts")
+    good = stage(values.select("_text", "label").distinct().join(learn_labels(values), "label")
+                 .groupBy("_text").agg(F.collect_list("label").alias("_good")), "labels-of-texts")
+    possible = F.arrow_udf(possible_spans, f"struct<fixed: {SPANS}, keys: {SPANS}, labelled: {SPANS}>")("text")
+    found = docs.withColumns({"_text": F.xxhash64("text"), "_possible": possible}).join(good, "_text", "left")
+    learnt = F.transform(F.filter("_possible.labelled", lambda s: F.array_contains("_good", s["kind"])),
+                         lambda s: F.struct(F.lit("secret").alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    secrets = F.array_sort(F.array_distinct(F.concat("_possible.keys", learnt)))
+    return found.select(*docs.columns, F.concat("_possible.fixed", secrets).alias("_spans"))
 
 
 def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:

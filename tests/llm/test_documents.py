@@ -123,3 +123,12 @@ def test_labels_are_learnt_and_data_masked(documents):
     docs = documents([*known, (9, "note apikey=plainword end, size=123456"), (10, None)])
     masked = {r["doc_id"]: r["text"] for r in private.mask_private(docs).collect()}
     assert masked[9] == "note apikey=[SECRET] end, size=123456" and masked[10] is None
+
+
+def test_rare_labels_are_learnt_among_many_values(documents):
+    # Made-up credentials: four values of one label among 8,000 harmless ones.
+    known = [(i, f"passport_key={i:04d}abcdef0123456789abcdef{i:04d}") for i in range(3)]
+    sizes = [(i, " ".join(f"size=item{i}x{k}" for k in range(200))) for i in range(100, 140)]
+    docs = documents([*known, *sizes, (9, "passport_key=plainword size=123456"), (9, "passport_key=plainword size=123456")])
+    masked = [r["text"] for r in private.mask_private(docs).where("doc_id = 9").collect()]
+    assert masked == ["passport_key=[SECRET] size=123456"] * 2
