@@ -29,7 +29,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Keys of a known shape: cloud access key ids, and long hexadecimal strings of digits and letters.
 KEY = re.compile(r"\bAKIA[0-9A-Z]{16}\b|(?<![0-9A-Za-z])(?=[0-9]*+[a-f])(?=[a-f]*+[0-9])[0-9a-f]{16,}+(?![0-9A-Za-z])")
 # A label, its separator and its value.
-LABELLED = re.compile(r"""(?<![\w-])([A-Za-z][\w-]{1,30}) ?[=:] ?["']?([^\s"'<>,;]{6,200})""")
+LABELLED = re.compile(r"""(?<![\w-])([A-Za-z][\w-]{1,30}) ?[=:] ?["']?([^\s"'<>,;]{6,}+)""")
 
 ROUNDS = 3
 MIN_SCORE = 0.5

@@ -132,3 +132,10 @@ def test_rare_labels_are_learnt_among_many_values(documents):
     docs = documents([*known, *sizes, (9, "passport_key=plainword size=123456"), (9, "passport_key=plainword size=123456")])
     masked = [r["text"] for r in private.mask_private(docs).where("doc_id = 9").collect()]
     assert masked == ["passport_key=[SECRET] size=123456"] * 2
+
+
+def test_long_secrets_are_masked_whole(documents):
+    # Made-up credentials: four keys of 1,000 characters that begin alike.
+    docs = documents([(i, f"token={'0123456789abcdef' * 62}abcdef{i:02d} end") for i in range(4)]
+                     + [(9, f"token={'Zz-' * 333}Z end")])
+    assert {r["text"] for r in private.mask_private(docs).collect()} == {"token=[SECRET] end"}
