@@ -4,8 +4,8 @@ Emails, addresses, card and phone numbers, and keys of a known shape are seeds.
 Where a seed stands as the value behind a label (``password=...``,
 ``token: "..."``), the label becomes a candidate pattern. Spark scores labels
 and values in turn over the whole corpus: a label is as good as its values are,
-a value as good as the labels it appears behind. Values behind good labels are
-identifiers too, whatever they look like.
+a value as good as the other labels it appears behind. Values behind good labels
+are identifiers too, whatever they look like.
 """
 
 from __future__ import annotations
@@ -84,14 +84,20 @@ def labelled_values(texts: pa.Array) -> pa.Array:
 def learn_labels(values: DataFrame) -> DataFrame:
     """(label): labels whose values are identifiers, from all labelled ``values`` (label, value, seed)."""
     edges = stage(values.groupBy("label", "value").agg(F.max("seed").alias("seed")), "labelled-values")
-    per_label = lambda scored: scored.groupBy("label").agg(F.avg("score").alias("label_score"), F.count("*").alias("n"))
-    labels = per_label(edges.withColumn("score", F.col("seed").cast("double")))
+    sizes = stage(edges.groupBy("label").agg(F.count("*").alias("n"), F.count_if("seed").alias("seeds")), "label-sizes")
+    labels = sizes.withColumn("label_score", F.col("seeds") / F.col("n"))
+    several = edges.where("not seed").groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
+    shared = stage(edges.where("not seed").join(several, "value").select("label", "value"), "shared-values")
     for _ in range(ROUNDS - 1):
-        best = edges.join(labels, "label").groupBy("value").agg(
-            F.max("seed").alias("known"), F.max("label_score").alias("from_labels"))
-        scored = edges.join(best, "value").select(
-            "label", F.when(F.col("known"), 1.0).otherwise(F.col("from_labels")).alias("score"))
-        labels = stage(per_label(scored), "label-scores")
+        # A value counts for a label as much as the best other label it appears behind.
+        scored = shared.join(labels.select("label", "label_score"), "label")
+        best = scored.groupBy("value").agg(F.max(F.struct("label_score", "label")).alias("best"))
+        others = stage(scored.join(best, "value").where("label != best.label"), "other-labels")
+        second = others.groupBy("value").agg(F.first("best.label").alias("label"), F.max("label_score").alias("score"))
+        gained = (others.select("label", F.col("best.label_score").alias("score")).union(second.select("label", "score"))
+                  .groupBy("label").agg(F.sum("score").alias("gained")))
+        labels = stage(sizes.join(gained, "label", "left").withColumn(
+            "label_score", (F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("n")), "label-scores")
     good = labels.where((F.col("label_score") >= MIN_SCORE) & (F.col("n") >= MIN_VALUES))
     return stage(good.select("label"), "good-labels")
 

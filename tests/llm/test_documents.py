@@ -139,3 +139,15 @@ def test_long_secrets_are_masked_whole(documents):
     docs = documents([(i, f"token={'0123456789abcdef' * 62}abcdef{i:02d} end") for i in range(4)]
                      + [(9, f"token={'Zz-' * 333}Z end")])
     assert {r["text"] for r in private.mask_private(docs).collect()} == {"token=[SECRET] end"}
+
+
+def test_labels_with_few_identifiers_are_not_learnt(documents):
+    # Made-up addresses and keys. Values behind "key" are good for "code" too, but none is for "contact".
+    keys = [f"{i:04d}abcdef0123456789abcdef{i:04d}" for i in range(4)]
+    docs = documents([(i, f"contact: user{i}@mail.example") for i in range(5)]
+                     + [(i, f"contact: reception{i}") for i in range(10, 25)]
+                     + [(i, f"key={k} key=plainword{i} code=plainword{i}") for i, k in enumerate(keys, 30)]
+                     + [(i, f"key={k}") for i, k in enumerate((k[::-1] for k in keys), 40)])
+    masked = {r["doc_id"]: r["text"] for r in private.mask_private(docs).collect()}
+    assert masked[0] == "contact: [EMAIL]" and masked[10] == "contact: reception10"
+    assert masked[30] == "key=[SECRET] key=[SECRET] code=[SECRET]"
