@@ -1,7 +1,7 @@
 """Main text of web pages by removing what a site repeats.
 
 Every element subtree outside an article is hashed. Spark counts on how many
-different pages of a host each hash occurs; subtrees that recur are the site's
+pages of different text on a host each hash occurs; subtrees that recur are the site's
 template and are deleted. Elements that a page itself marks as menus, notices,
 adverts and the like go too, which also cleans hosts seen only once.
 """
@@ -20,10 +20,8 @@ from pyspark.sql import functions as F
 from callsight.llm.store import read, stage
 from callsight.llm.urls import host_and_path
 
-# A subtree is template from so many different pages of its host on, if these
-# are also this share of the host's pages. The share bounds the list per host.
+# A subtree is template from so many pages of different text on its host on.
 MIN_PAGES = 3
-MIN_SHARE = 0.01
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+[^>]*)>""", re.S)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -69,6 +67,18 @@ class Page:
         return [((prefix[e.last] - prefix[e.first] * power[e.last - e.first] + len(e.tag) * 7919) % PRIME, e)
                 for e in self.elements if e.last > e.first and not e.content and e.tag not in ("html", "body")]
 
+    def recurring_candidates(self) -> dict[int, bool]:
+        """Subtree hashes, and whether the text depends on them: elements inside unwanted ones go anyway."""
+        needed, gone = {}, 0
+        candidates = {id(e): value for value, e in self.subtree_hashes()}
+        for e in self.elements:
+            if e.unwanted:
+                gone = max(gone, e.last)
+            if id(e) in candidates:
+                value = candidates[id(e)]
+                needed[value] = needed.get(value, False) or e.last > gone
+        return needed
+
     def text(self, template: set[int]) -> str:
         drop = bytearray(len(self.blocks))
         for e in self.elements:
@@ -137,9 +147,15 @@ def parse(html: str) -> Page:
 
 
 def subtrees(pages: pa.Array) -> pa.Array:
-    """Distinct subtree hashes of each page."""
-    return pa.array([sorted({value for value, _ in parse(html.as_py() or "").subtree_hashes()}) for html in pages],
-                    pa.list_(pa.int64()))
+    """A hash of each page's text, template included, and its distinct subtree hashes."""
+    out = []
+    for html in pages:
+        page = parse(html.as_py() or "")
+        text = blake2b(page.text(set()).encode("utf-8", "replace"), digest_size=8).digest()
+        out.append({"text": int.from_bytes(text, signed=True), "hashes": [
+            {"hash": value, "needed": needed} for value, needed in page.recurring_candidates().items()]})
+    return pa.array(out, pa.struct([("text", pa.int64()), ("hashes", pa.list_(
+        pa.struct([("hash", pa.int64()), ("needed", pa.bool_())])))]))
 
 
 def main_text(pages: pa.Array, templates: pa.Array) -> pa.Array:
@@ -147,15 +163,18 @@ def main_text(pages: pa.Array, templates: pa.Array) -> pa.Array:
                      for html, template in zip(pages, templates, strict=True)], pa.string())
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): the subtree hashes that recur on each host. Copies of a page count once."""
-    found = stage(pages.select("host", F.xxhash64("html").alias("page"), F.arrow_udf(subtrees, "array<bigint>")("html")
-                               .alias("hashes")), "subtrees")
-    sizes = found.groupBy("host").agg(F.count("*").alias("n_pages"))
-    seen = found.select("host", "page", F.explode("hashes").alias("hash")).distinct()
-    return (seen.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES)
-            .join(sizes, "host").where(F.col("n") >= MIN_SHARE * F.col("n_pages"))
-            .groupBy("host").agg(F.collect_list("hash").alias("template")))
+def page_templates(pages: DataFrame) -> DataFrame:
+    """(page, template): the subtree hashes of each page that recur on its host.
+
+    Pages of equal text count once, whatever else differs in their html.
+    """
+    found = F.arrow_udf(subtrees, "struct<text: bigint, hashes: array<struct<hash: bigint, needed: boolean>>>")("html")
+    seen = stage(pages.select("page", "host", found.alias("found")).select(
+        "page", "host", "found.text", F.inline("found.hashes")), "subtrees")
+    recurring = stage(seen.select("host", "hash", "text").distinct().groupBy("host", "hash").agg(F.count("*").alias("n"))
+                      .where(F.col("n") >= MIN_PAGES).select("host", "hash"), "site-templates")
+    return (seen.where("needed").join(recurring, ["host", "hash"]).select("page", "hash").distinct()
+            .groupBy("page").agg(F.collect_list("hash").alias("template")))
 
 
 def extract_text(pages: DataFrame, *keep: str) -> DataFrame:
@@ -165,9 +184,10 @@ def extract_text(pages: DataFrame, *keep: str) -> DataFrame:
     text; a null url is a host of its own; paragraphs inside an article stay
     even if the site repeats them.
     """
-    named = pages.select(*keep, host_and_path(F.col("url"))[0].alias("host"), "html")
-    templates = stage(site_templates(named.select("host", "html")), "site-templates")
-    return named.join(templates, "host", "left").select(
+    host = host_and_path(F.col("url"))[0]
+    named = pages.select(*keep, host.alias("_host"), F.xxhash64(host, "html").alias("_page"), "html")
+    templates = stage(page_templates(named.select(F.col("_page").alias("page"), F.col("_host").alias("host"), "html")), "page-templates")
+    return named.join(templates.withColumnRenamed("page", "_page"), "_page", "left").select(
         *keep, F.arrow_udf(main_text, "string")("html", "template").alias("text"))
 
 

@@ -58,6 +58,19 @@ def test_page_text_without_template(spark):
     assert found == {i: f"Head {i}\n\nOne & two three\n\nSame" for i in range(5)} | {7: "", 8: ""}
 
 
+def test_templates_are_counted_by_different_texts(spark):
+    page = "<body><div>Our site</div><script>track({1})</script><div><p>Story {0}</p></div></body>"
+    # One host holds many copies of a page, the other three captures that differ in a script only.
+    rows = [(0, "http://a.example/x", page.format(0, 0))] * 600 + [
+        (i, f"http://a.example/{i}", page.format(i, i)) for i in range(1, 4)] + [
+        (i, "http://b.example/x", page.format("b", i)) for i in range(4, 7)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = html_text.extract_text(pages, "page_id").collect()
+    assert len(found) == len(rows)
+    assert {(r["page_id"], r["text"]) for r in found} == {(i, f"Story {i}") for i in range(4)} | {
+        (i, "Our site\n\nStory b") for i in range(4, 7)}
+
+
 def test_url_rules_reviewed_and_mined(spark):
     bad = [(i, f"http://www.cheap-pills{i % 3}.example.org/cheap/{i}") for i in range(60)]
     good = [(i, f"http://news{i % 5}.example.org/a/{i}") for i in range(100, 300)]
