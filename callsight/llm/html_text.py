@@ -30,11 +30,12 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd la
 RAW = frozenset("script style title textarea noscript iframe template svg select".split())
 CONTENT = frozenset(("article", "main"))
 NOT_TEXT = frozenset("head nav footer aside form button dialog menu".split()) | RAW
-# Words in an element's class, id or role that mark it as not part of the text.
+# Whole class names, ids and roles that mark an element as not part of the text,
+# unless it is or contains an article or main.
 NOT_TEXT_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comments consent cookie footer menu modal nav navbar "
     "navigation newsletter notice popup promo related share sidebar social sponsored".split())
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # An opening tag of the key closes an open element of the value.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
@@ -47,6 +48,7 @@ class Element:
     first: int
     content: bool
     unwanted: bool
+    named: bool
     last: int = -1
 
 
@@ -72,7 +74,7 @@ class Page:
         needed, gone = {}, 0
         candidates = {id(e): value for value, e in self.subtree_hashes()}
         for e in self.elements:
-            if e.unwanted:
+            if e.unwanted or e.named:
                 gone = max(gone, e.last)
             if id(e) in candidates:
                 value = candidates[id(e)]
@@ -82,7 +84,7 @@ class Page:
     def text(self, template: set[int]) -> str:
         drop = bytearray(len(self.blocks))
         for e in self.elements:
-            if e.unwanted:
+            if e.unwanted or e.named:
                 drop[e.first:e.last] = b"\1" * (e.last - e.first)
         if template:
             for value, e in self.subtree_hashes():
@@ -135,9 +137,13 @@ def parse(html: str) -> Page:
             while stack and stack[-1].tag in CLOSES.get(tag, ()):
                 close(len(stack) - 1)
             inside = bool(stack) and stack[-1].content
-            names = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-            unwanted = tag in NOT_TEXT or tag == "header" and not inside or bool(names & NOT_TEXT_NAMES)
-            element = Element(tag, len(page.blocks), inside or tag in CONTENT, unwanted and tag not in ("html", "body"))
+            names = {w for m in NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split()}
+            unwanted = tag in NOT_TEXT or tag == "header" and not inside
+            named = tag not in CONTENT and tag not in ("html", "body") and bool(names & NOT_TEXT_NAMES)
+            if tag in CONTENT:
+                for outer in stack:
+                    outer.named = False
+            element = Element(tag, len(page.blocks), inside or tag in CONTENT, unwanted, named)
             page.elements.append(element)
             stack.append(element)
     parts.append(unescape(html[at:]))

@@ -71,6 +71,14 @@ def test_templates_are_counted_by_different_texts(spark):
         (i, "Our site\n\nStory b") for i in range(4, 7)}
 
 
+def test_only_whole_names_drop_elements():
+    text = lambda html: html_text.parse(html).text(set())
+    assert text('<main class="has-sidebar"><p>Text</p></main>') == "Text"
+    assert text('<div class="content with-sidebar"><p>Text</p></div>') == "Text"
+    assert text('<article><p class="share-price">Price</p><section id="related-work">Work</section></article>') == "Price\n\nWork"
+    assert text('<div class="big sidebar"><p>Side</p></div><div class="sidebar"><main class="ad">Text</main></div>') == "Text"
+
+
 def test_url_rules_reviewed_and_mined(spark):
     bad = [(i, f"http://www.cheap-pills{i % 3}.example.org/cheap/{i}") for i in range(60)]
     good = [(i, f"http://news{i % 5}.example.org/a/{i}") for i in range(100, 300)]
