@@ -10,6 +10,7 @@ Mahalanobis distance, are rejected. Everything is a DataFrame expression.
 from __future__ import annotations
 
 from functools import reduce
+from math import log1p
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,10 @@ STEPS = 3
 CUTOFF = 28.5
 # Variance that is harmless in each statistic and is added to every estimate.
 # It keeps small groups, and statistics that are zero almost everywhere, from
-# rejecting ordinary texts, alike at every number of documents.
-HARMLESS_VARIANCE = {"word_length": 0.02, "symbols": 0.5, "dup_lines": 0.5, "repeats": 0.5}
+# rejecting ordinary texts, alike at every number of documents. For symbols it is
+# the pooled variance of the groups' central rows. Where those hardly hold any, it
+# is at least so large that 10 symbols per 100 words alone are no outlier.
+HARMLESS_VARIANCE = {"word_length": 0.02, "symbols": log1p(10) ** 2 / CUTOFF, "dup_lines": 0.5, "repeats": 0.5}
 FEATURES = list(HARMLESS_VARIANCE)
 
 
@@ -71,14 +74,20 @@ def _sum(terms: list[Column]) -> Column:
     return reduce(lambda a, b: a + b, terms)
 
 
-def _estimates(rows: DataFrame, group: list[str]) -> DataFrame:
+def _harmless_variance(central: DataFrame, group: list[str]) -> dict[str, float]:
+    spread = central.groupBy(*group).agg(F.var_pop("symbols").alias("v"), F.count("*").alias("n"))
+    pooled = spread.agg(F.sum(F.col("v") * F.col("n")) / F.sum("n")).first()[0] or 0.0
+    return HARMLESS_VARIANCE | {"symbols": max(pooled, HARMLESS_VARIANCE["symbols"])}
+
+
+def _estimates(rows: DataFrame, group: list[str], harmless: dict[str, float]) -> DataFrame:
     """Mean and lower Cholesky factor of the covariance of every group."""
     k = len(FEATURES)
     moments = rows.groupBy(*group).agg(
         *(F.avg(f).alias(f"m{i}") for i, f in enumerate(FEATURES)),
         *(F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"s{i}{j}") for i in range(k) for j in range(i + 1)))
     for j in range(k):
-        moments = moments.withColumn(f"l{j}{j}", F.sqrt(F.col(f"s{j}{j}") + HARMLESS_VARIANCE[FEATURES[j]] - _sum(
+        moments = moments.withColumn(f"l{j}{j}", F.sqrt(F.col(f"s{j}{j}") + harmless[FEATURES[j]] - _sum(
             [F.lit(0.0)] + [F.col(f"l{j}{p}") * F.col(f"l{j}{p}") for p in range(j)])))
         if j + 1 < k:
             moments = moments.withColumns({f"l{i}{j}": (F.col(f"s{i}{j}") - _sum(
@@ -118,11 +127,13 @@ def judge_quality(docs: DataFrame, *keep: str) -> DataFrame:
     medians = good.groupBy(*group).agg(*(F.percentile_approx(f, 0.5, 1000).alias(f"c_{f}") for f in FEATURES))
     start = good.join(medians, group).select(*group, *FEATURES, _sum(
         [F.pow(F.col(f) - F.col(f"c_{f}"), 2) / HARMLESS_VARIANCE[f] for f in FEATURES]).alias("distance"))
-    estimates = _estimates(_closest(start, group), group)
+    central = stage(_closest(start, group), "central-rows")
+    harmless = _harmless_variance(central, group)
+    estimates = _estimates(central, group, harmless)
     for step in range(STEPS):
         estimates = stage(estimates, f"estimates-{step}")
         if step + 1 < STEPS:
-            estimates = _estimates(_closest(_distances(good, estimates, group), group), group)
+            estimates = _estimates(_closest(_distances(good, estimates, group), group), group, harmless)
     inside = F.coalesce(F.col("distance") <= CUTOFF, F.lit(True))
     return _distances(rows, estimates, group).select(
         *keep, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -47,6 +47,19 @@ def test_quality_statistics_and_outliers(documents):
     assert (rows[902]["n_words"], rows[902]["n_repeat_words"], rows[902]["n_dup_lines"]) == (8, 6, 1)
 
 
+def test_menus_are_outliers_beside_clean_texts(documents):
+    def with_symbols(seed, n):
+        words = prose(seed, 120)
+        words[:2 * n:2] = ["|"] * n
+        return " ".join(words)
+
+    texts = [(i, " ".join(prose(i, 120))) for i in range(100)]
+    # Made-up menus with 30 symbols per 100 words, and texts with 5.
+    texts += [(i, with_symbols(i, 36)) for i in range(200, 210)] + [(i, with_symbols(i, 6)) for i in range(300, 310)]
+    kept = {r["doc_id"] for r in quality.judge_quality(documents(texts), "doc_id").where("kept").collect()}
+    assert kept == {*range(100), *range(300, 310)}
+
+
 def test_near_copies_match_brute_force(documents):
     random.seed(4)
     texts, k = [], 0
