@@ -1,28 +1,13 @@
-"""Shared fixtures: one local session, the test tables, and result comparison."""
+"""Shared fixtures: one local session and fresh folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import os
 import tempfile
-from collections import Counter
 
 import pytest
 
 from callsight.session import build_session
 
-TABLES = ["call_history", "brand_model", "disposition_codes", "dealers",
-          "dashboard_pages", "report_config"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def scale_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -39,38 +24,3 @@ def spark():
 @pytest.fixture
 def tmp_dir():
     return tempfile.mkdtemp(prefix="callsight-run-")
-
-
-def duck_rows(sql: str, base: str) -> list[tuple]:
-    import duckdb
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
-    return [tuple(r) for r in con.execute(sql).fetchall()]
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def norm_rows(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
-
-
-def assert_same_rows(actual, expected):
-    a, e = norm_rows(actual), norm_rows(expected)
-    if a != e:
-        missing = list((e - a).elements())[:5]
-        extra = list((a - e).elements())[:5]
-        raise AssertionError(f"{sum(a.values())} rows vs {sum(e.values())} expected;\n"
-                             f"missing {missing}\nextra {extra}")

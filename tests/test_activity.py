@@ -78,7 +78,7 @@ def test_by_brand_sums_to_agent_totals(spark):
 
 
 def test_result_ignores_input_partitioning(spark, tmp_dir):
-    from conftest import scale_dir
+    from reference_rows import scale_dir
     from callsight.sources.tables import read_brands, read_calls
     base = scale_dir("sf0.001")
     calls, brands = read_calls(spark, base), read_brands(spark, base)
@@ -88,7 +88,7 @@ def test_result_ignores_input_partitioning(spark, tmp_dir):
 
 
 def test_many_days_equal_single_day_runs(spark):
-    from conftest import scale_dir
+    from reference_rows import scale_dir
     from callsight.sources.tables import read_brands, read_calls
     base = scale_dir("sf0.001")
     calls, brands = read_calls(spark, base), read_brands(spark, base)

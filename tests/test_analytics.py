@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from callsight.operators import approx, models, publish
 from callsight.plans import analytics
-from conftest import scale_dir
+from reference_rows import scale_dir
 
 DAY = dt.date(2026, 10, 1)
 

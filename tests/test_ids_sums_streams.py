@@ -10,7 +10,7 @@ from callsight.plans import streams
 from callsight.sources.tables import read_calls
 from pyspark.sql import functions as F
 
-from conftest import scale_dir
+from reference_rows import scale_dir
 
 
 def test_ids_match_exactly_and_tags_in_any_case(spark):

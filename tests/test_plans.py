@@ -7,7 +7,7 @@ import datetime as dt
 
 from callsight.operators import activity, calls as call_ops, extract, scorecard
 from callsight.sources.tables import read_brands, read_calls, read_pages
-from conftest import scale_dir
+from reference_rows import scale_dir
 
 
 def plan(df) -> str:

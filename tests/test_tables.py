@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callsight.operators import calls as call_ops, ingest, pages_store, publish
 from callsight.schemas import CALL_COLUMNS, CALL_HISTORY
 from callsight.sources.tables import read_calls, read_pages
-from conftest import assert_same_rows, scale_dir
+from reference_rows import assert_same_rows, scale_dir
 
 BASE = "sf0.001"
 
