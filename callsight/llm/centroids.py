@@ -95,7 +95,7 @@ def encoded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def summer(centroids: np.ndarray, width: int):
-    """Rows and component sums that each centroid gets from an encoded batch."""
+    """Number of vectors and sum of each component that each centroid gets from an encoded batch."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         k, dims = centroids.shape
         for row in encoded_rows(batches):
@@ -104,8 +104,9 @@ def summer(centroids: np.ndarray, width: int):
             for here, subvectors, codes in blocks(row, dims, width):
                 counts = np.bincount(codes * k + cluster, minlength=len(subvectors) * k).reshape(-1, k)
                 sums[:, here] = counts.T @ subvectors
-            yield pa.record_batch([pa.array(np.arange(k, dtype=np.int32)), pa.array(np.bincount(cluster, minlength=k)),
-                                   pa.array(sums.tolist(), pa.list_(pa.int64()))], ["cluster", "n", "sums"])
+            numbers, places = np.indices((k, dims), np.int32)
+            yield pa.record_batch([pa.array(x.ravel()) for x in (
+                numbers, places, np.bincount(cluster, minlength=k)[numbers], sums)], ["cluster", "dim", "n", "total"])
 
     return add
 
@@ -122,12 +123,11 @@ def assigner(centroids: np.ndarray, width: int):
 
 def moved(encoded: DataFrame, centroids: np.ndarray, width: int) -> np.ndarray:
     """``centroids``, each replaced by the floored mean of its vectors if it has any."""
-    sums = encoded.mapInArrow(summer(centroids, width), "cluster int, n bigint, sums array<bigint>")
+    sums = encoded.mapInArrow(summer(centroids, width), "cluster int, dim int, n bigint, total bigint")
     new = centroids.copy()
-    for row in sums.groupBy("cluster").agg(F.sum("n").alias("n"), *(
-            F.sum(F.get("sums", F.lit(d)).cast("decimal(38,0)")).alias(f"s{d}") for d in range(centroids.shape[1]))).collect():
-        if row["n"]:
-            new[row["cluster"]] = [int(row[f"s{d}"]) // row["n"] for d in range(centroids.shape[1])]
+    for row in sums.groupBy("cluster", "dim").agg(
+            F.sum("n").alias("n"), F.sum(F.col("total").cast("decimal(38,0)")).alias("total")).where("n > 0").collect():
+        new[row["cluster"], row["dim"]] = int(row["total"]) // row["n"]
     return new
 
 
