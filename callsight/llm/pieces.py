@@ -14,6 +14,7 @@ of its text exactly if each two neighbours are the encoding of theirs.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callsight.llm.store import read, stage
 
@@ -29,6 +31,8 @@ CHUNK = 50_000
 # Characters of the neighbours that a chunk sees; no piece is longer.
 MARGIN = 16
 BEGIN = -1
+# Texts of ordinary length whose ids a task holds at once.
+ROWS = 500
 
 
 class PieceModel:
@@ -163,10 +167,6 @@ def id_lists(parts: list[np.ndarray]) -> pa.ListArray:
 def functions(model: Broadcast) -> dict:
     """The steps that run in Python, by name."""
 
-    def encode(texts: pa.Array) -> pa.Array:
-        pieces = model.value.load()
-        return id_lists([pieces.encode(t.as_py() or "") for t in texts])
-
     def transfer(texts: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
         pieces = model.value.load()
         return pa.array([pieces.transfer(*x) for x in zip(texts.to_pylist(), left.to_pylist(), right.to_pylist(), strict=True)],
@@ -181,10 +181,24 @@ def functions(model: Broadcast) -> dict:
         pieces = model.value.load()
         return pa.array([pieces.decode(x.values.to_numpy()) if x.is_valid else None for x in ids], pa.string())
 
-    return {"encode": F.arrow_udf(encode, "array<int>"), "decode": F.arrow_udf(decode, "string"),
+    return {"decode": F.arrow_udf(decode, "string"),
             "transfer": F.arrow_udf(transfer, "array<struct<enter: int, leave: int>>"), "trace": F.arrow_udf(trace, "array<int>")}
 
 
+def encoder(model: Broadcast):
+    """Adds the ids of ``text`` and what they decode to, for a few rows at a time."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = model.value.load()
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                ids = [pieces.encode(t.as_py() or "") for t in part.column("text")]
+                yield pa.record_batch([*part.columns, id_lists(ids), pa.array(map(pieces.decode, ids), pa.string())],
+                                      [*part.schema.names, "_ids", "_decoded"])
+
+    return encode
+
+
 def only_path(matrices: pa.Array) -> pa.Array:
     """The states at all cuts of each document, from its chunks' matrices in order."""
     out = []
@@ -225,13 +239,15 @@ def encode_documents(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataF
     The ids are those of the SentencePiece library for the whole text. A null or
     empty text has none; repeated rows each get theirs.
     """
-    steps = functions(docs.sparkSession.sparkContext.broadcast(PieceModel(model)))
+    shared = docs.sparkSession.sparkContext.broadcast(PieceModel(model))
+    steps = functions(shared)
     giant = F.coalesce(F.char_length("text") > chunk, F.lit(False))
-    small = docs.where(~giant).withColumn("_ids", steps["encode"]("text"))
+    small = docs.where(~giant).mapInArrow(encoder(shared), StructType(
+        [*docs.schema, *StructType.fromDDL("_ids array<int>, _decoded string")]))
     keyed = docs.where(giant).withColumn("_row", F.xxhash64("doc_id", "text"))
     giants = stage(encode_giants(keyed.select(F.col("_row").alias("row"), "text").dropDuplicates(["row"]), steps, chunk), "giant-ids")
     large = keyed.join(giants.select(F.col("row").alias("_row"), F.col("ids").alias("_ids")), "_row").select(*docs.columns, "_ids")
-    return small.unionByName(large).withColumn("_decoded", steps["decode"]("_ids"))
+    return small.unionByName(large.withColumn("_decoded", steps["decode"]("_ids")))
 
 
 def read_model(path: str | None = None) -> bytes:

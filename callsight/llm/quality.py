@@ -32,6 +32,8 @@ CUTOFF = 28.5
 # is at least so large that 10 symbols per 100 words alone are no outlier.
 HARMLESS_VARIANCE = {"word_length": 0.02, "symbols": log1p(10) ** 2 / CUTOFF, "dup_lines": 0.5, "repeats": 0.5}
 FEATURES = list(HARMLESS_VARIANCE)
+# Groups up to which their estimates, about 150 bytes each, are sent to every task.
+FEW_GROUPS = 50_000
 
 
 def text_statistics(docs: DataFrame, *keep: str) -> DataFrame:
@@ -97,8 +99,9 @@ def _estimates(rows: DataFrame, group: list[str], harmless: dict[str, float]) ->
 
 
 def _distances(rows: DataFrame, estimates: DataFrame, group: list[str]) -> DataFrame:
-    """``rows`` with the squared Mahalanobis distance to the group's estimate."""
-    wide = rows.join(estimates, group, "left")
+    """``rows`` with the squared Mahalanobis distance to the group's stored estimate."""
+    few = estimates.count() <= FEW_GROUPS
+    wide = rows.join(F.broadcast(estimates) if few else estimates, group, "left")
     for i, feature in enumerate(FEATURES):
         off = F.col(feature) - F.col(f"m{i}") - _sum(
             [F.lit(0.0)] + [F.col(f"l{i}{j}") * F.col(f"y{j}") for j in range(i)])
@@ -143,11 +146,11 @@ def judge_quality(docs: DataFrame, *keep: str) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are kept, with their columns as they were.
 
-    Rows are found again by doc_id and text, of which equal rows share the verdict.
+    Rows are written once beside their statistics, so that whole texts are neither
+    measured twice nor shuffled to find them again.
     """
-    key = F.xxhash64("doc_id", "text", "lang", "source")
-    rejected = judge_quality(docs.withColumn("_row", key), "_row").where(~F.col("kept")).select("_row").distinct()
-    return docs.withColumn("_row", key).join(stage(rejected, "rejected"), "_row", "left_anti").select(*docs.columns)
+    whole = docs.select("text", "lang", "source", F.struct("*").alias("_whole"))
+    return judge_quality(whole, "_whole").where("kept").select("_whole.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
