@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsight.operators import activity, calls as call_ops, daily, ingest, quality
+from callsight.operators import activity, agents, calls as call_ops, config, daily, deliveries, ingest, leads, quality
 from callsight.schemas import CALL_COLUMNS, CALL_HISTORY
 from callsight.session import new_output_dir
 from callsight.sources.tables import (read_brands, read_calls, read_codes, read_config,
@@ -156,3 +156,19 @@ def assignment_attempts(spark: SparkSession, base: str) -> DataFrame:
 def agent_weekly_activity(spark: SparkSession, base: str) -> DataFrame:
     """Per dealer, week and agent: calls, contacts, distinct leads and contact rate."""
     return activity.agent_weekly_activity(read_calls(spark, base), read_brands(spark, base))
+
+
+def agent_work_stretches(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches of steady calling per agent and day, with the pauses between them."""
+    return agents.agent_work_stretches(current_calls(spark, base))
+
+
+def lead_contact_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each week's new leads that was reached, day by day."""
+    return leads.lead_contact_cohorts(current_calls(spark, base))
+
+
+def delivery_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of days for which a switched-on report got no source data."""
+    return deliveries.delivery_gaps(config.report_config_current(read_config(spark, base)),
+                                    read_calls(spark, base), read_pages(spark, base))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsight.operators import extract, pages_store, scorecard
+from callsight.operators import agents, calls as call_ops, extract, pages_store, scorecard
 from callsight.session import new_output_dir
 from callsight.sources.tables import read_calls, read_pages
 
@@ -131,3 +131,8 @@ def pages_ingest(spark: SparkSession, base: str, store_path: str | None = None)
 def scorecard_total_check(spark: SparkSession, base: str) -> DataFrame:
     """Column sums of each latest accepted scorecard against its own Total row."""
     return scorecard.scorecard_total_check(page_tables(spark, base))
+
+
+def agent_month_appraisal(spark: SparkSession, base: str) -> DataFrame:
+    """Calling effort per agent and month beside the bookings on both scorecards."""
+    return agents.agent_month_appraisal(call_ops.current_calls(read_calls(spark, base)), scorecard_history(spark, base))

@@ -83,4 +83,8 @@ JOBS = {
     "stream_scorecard_kpis": streams.stream_scorecard_kpis,
     "scorecard_total_check": pages.scorecard_total_check,
     "agent_weekly_activity": calls.agent_weekly_activity,
+    "agent_work_stretches": calls.agent_work_stretches,
+    "lead_contact_cohorts": calls.lead_contact_cohorts,
+    "delivery_gaps": calls.delivery_gaps,
+    "agent_month_appraisal": pages.agent_month_appraisal,
 }
