@@ -65,6 +65,16 @@ def current_pages(tables: DataFrame) -> DataFrame:
     return tables.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
+def latest_captures(pages: DataFrame) -> DataFrame:
+    """The latest saved page per dealer, board and day, chosen by its keys alone.
+
+    Pages are then parsed once each, and superseded ones not at all.
+    """
+    keys = ["dealer_id", "board", "report_date"]
+    latest = pages.groupBy(*keys).agg(F.max(F.struct("captured_at", "page_id")).alias("_latest"))
+    return pages.join(latest.select("_latest.page_id"), "page_id", "left_semi")
+
+
 def html_table_headers(tables: DataFrame) -> DataFrame:
     return tables.where("has_table").select(*PAGE_KEYS, "headers")
 

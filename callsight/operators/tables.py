@@ -63,24 +63,38 @@ def _replace(merged: DataFrame, path: str, partition_col: str | None) -> None:
     spark = merged.sparkSession
     folder = f"{path.rstrip('/')}-merges/{time.time_ns():020d}-{uuid.uuid4().hex}"
     merged.write.parquet(folder)
-    fs, ready = _hadoop_path(spark, f"{folder}/{READY}")
-    fs.create(ready).close()
+    create_marker(spark, folder, READY)
     _overwrite(spark.read.schema(merged.schema).parquet(folder), path, partition_col)
+    drop_applied(spark, folder)
+
+
+def create_marker(spark: SparkSession, folder: str, name: str) -> None:
+    fs, marker = _hadoop_path(spark, f"{folder}/{name}")
+    fs.create(marker).close()
+
+
+def drop_applied(spark: SparkSession, folder: str) -> None:
+    """Delete a folder of changes that the calling job wrote and has put in place."""
+    fs, ready = _hadoop_path(spark, f"{folder}/{READY}")
     # The marker goes first: a folder that is half deleted must not count as complete.
     fs.delete(ready, False)
     fs.delete(ready.getParent(), True)
 
 
+def waiting_changes(spark: SparkSession, parent: str) -> list[str]:
+    """Complete folders below ``parent`` that no job has put in place, oldest first."""
+    fs, path = _hadoop_path(spark, parent)
+    if not fs.exists(path):
+        return []
+    folders = sorted(status.getPath().toString() for status in fs.listStatus(path))
+    return [f for f in folders if table_exists(spark, f"{f}/{READY}") and not table_exists(spark, f"{f}/{APPLIED}")]
+
+
 def finish_stopped_merges(spark: SparkSession, path: str, partition_col: str | None, schema: T.StructType) -> None:
     """Put complete merges that a stopped job left beside the table into it, oldest first."""
-    fs, merges = _hadoop_path(spark, f"{path.rstrip('/')}-merges")
-    if not fs.exists(merges):
-        return
-    for folder in sorted(status.getPath().toString() for status in fs.listStatus(merges)):
-        applied = _hadoop_path(spark, f"{folder}/{APPLIED}")[1]
-        if table_exists(spark, f"{folder}/{READY}") and not fs.exists(applied):
-            _overwrite(spark.read.schema(schema).parquet(folder), path, partition_col)
-            fs.create(applied).close()
+    for folder in waiting_changes(spark, f"{path.rstrip('/')}-merges"):
+        _overwrite(spark.read.schema(schema).parquet(folder), path, partition_col)
+        create_marker(spark, folder, APPLIED)
 
 
 def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, partition_col: str,

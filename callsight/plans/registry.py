@@ -60,6 +60,7 @@ JOBS = {
     "insurance_scorecard_report": reports.insurance_scorecard_report,
     "service_scorecard_report": reports.service_scorecard_report,
     "daily_reports_run": reports.daily_reports_run,
+    "reports_rebuild": reports.reports_rebuild,
     "calls_ingest": calls.calls_ingest,
     "calls_upsert": calls.calls_upsert,
     "pages_ingest": pages.pages_ingest,
