@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callsight.session import new_output_dir
 
 # Markers in a merge's folder: its content is complete; a later job put it into the table.
 READY, APPLIED = "_ready", "_applied"
@@ -68,6 +69,16 @@ def _replace(merged: DataFrame, path: str, partition_col: str | None) -> None:
     drop_applied(spark, folder)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared working folder and read back.
+
+    Unlike a checkpoint, this computes ``df`` only once, and what reads it can skip columns.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def create_marker(spark: SparkSession, folder: str, name: str) -> None:
     fs, marker = _hadoop_path(spark, f"{folder}/{name}")
     fs.create(marker).close()
