@@ -161,19 +161,13 @@ def leak_scanner(automaton: Broadcast):
     return scan
 
 
-def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` plus ``_found``: word count, leaked word ranges and the leaked items.
-
-    A null or wordless text has no words and no leaks; null and wordless items
-    match nothing; rows with the same item_id count as one item. Only the items
-    reach the driver, a block at a time.
-    """
-    spark = docs.sparkSession
-    found = docs
-    for k, block in enumerate(item_blocks(items)):
+def scan_blocks(docs: DataFrame, blocks: Iterator[list[tuple[str, list[bytes]]]]) -> DataFrame:
+    """``docs`` plus ``_found``, what the items of all ``blocks`` leak; without any block just ``docs``."""
+    spark, found = docs.sparkSession, docs
+    for block in blocks:
         automaton = spark.sparkContext.broadcast(ItemAutomaton(block))
         matched = F.arrow_udf(leak_scanner(automaton), FOUND)(F.col("text"))
-        if k == 0:
+        if found is docs:
             found = docs.withColumn("_found", matched)
         else:
             found = stage(found, "leaks").withColumn("_more", matched).withColumn("_found", F.struct(
@@ -182,6 +176,16 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     return found
 
 
+def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` plus ``_found``: word count, leaked word ranges and the leaked items.
+
+    A null or wordless text has no words and no leaks; null and wordless items
+    match nothing; rows with the same item_id count as one item. Only the items
+    reach the driver, a block at a time.
+    """
+    return scan_blocks(docs, item_blocks(items))
+
+
 def cut_spans(text: str, spans: list[tuple[int, int]]) -> str:
     """``text`` without the given word ranges; the gap closes to one space."""
     places = [m.span() for m in WORD.finditer(text)]
@@ -192,15 +196,37 @@ def cut_spans(text: str, spans: list[tuple[int, int]]) -> str:
     return " ".join(p for p in [*out, text[at:].lstrip(" ")] if p)
 
 
-def remove_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` with leaked passages cut from ``text``; rows without leaks stay as they are."""
+def leak_cutter(automaton: Broadcast):
+    """Cuts what the automaton finds, and what earlier ones found, from texts."""
+    def cut(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        matcher, out = automaton.value, []
+        for text, known in zip(texts, earlier, strict=True):
+            text = text.as_py()
+            spans = [(s["first"], s["last"]) for s in known.as_py() or []] + matcher.scan(words_of(text))[0]
+            out.append(cut_spans(text, spans) if spans else text)
+        return pa.array(out, pa.string())
+
+    return cut
 
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([t if not s else cut_spans(t, [(x["first"], x["last"]) for x in s])
-                         for t, s in zip(texts.to_pylist(), spans.to_pylist(), strict=True)], pa.string())
 
-    found = find_leaks(docs, items)
-    return found.withColumn("text", F.arrow_udf(cut, "string")("text", "_found.spans")).drop("_found")
+def remove_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` with leaked passages cut from ``text``; rows without leaks stay as they are.
+
+    The last block of items is matched in the step that cuts, so that a task needs
+    one Python process.
+    """
+    blocks, last = item_blocks(items), []
+
+    def all_but_last() -> Iterator[list[tuple[str, list[bytes]]]]:
+        last.append(next(blocks))
+        for block in blocks:
+            yield last.pop()
+            last.append(block)
+
+    found = scan_blocks(docs, all_but_last())
+    earlier = F.col("_found.spans") if found is not docs else F.lit(None).cast("array<struct<first: int, last: int>>")
+    automaton = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(last[0]))
+    return found.withColumn("text", F.arrow_udf(leak_cutter(automaton), "string")("text", earlier)).select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -348,10 +348,10 @@ def keep_one_copy(docs: DataFrame) -> DataFrame:
     # Rows that go, and chosen ones that occur several times, of which one stays.
     touched = stage(found.join(chosen, "component").where("row != first or n > 1")
                     .select("row", (F.col("row") == F.col("first")).alias("stays")), "copies")
-    keyed = docs.withColumn("_row", row_key()).withColumn("_maybe", maybe_in(touched)("_row"))
+    keyed = docs.select(F.struct("*").alias("_whole"), row_key().alias("_row")).withColumn("_maybe", maybe_in(touched)("_row"))
     doubtful = keyed.where("_maybe").join(touched.withColumnRenamed("row", "_row"), "_row", "left")
     again = doubtful.where("stays").dropDuplicates(["_row"])
-    return reduce(DataFrame.union, [part.select(*docs.columns) for part in (
+    return reduce(DataFrame.union, [part.select("_whole.*") for part in (
         keyed.where("not _maybe"), doubtful.where("stays is null"), again)])
 
 

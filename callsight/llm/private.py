@@ -102,53 +102,55 @@ def learn_labels(values: DataFrame) -> DataFrame:
     return stage(good.select("label"), "good-labels")
 
 
-def possible_spans(texts: pa.Array) -> pa.Array:
-    """Spans of fixed patterns, of keys of a known shape, and of labelled values with the label as kind."""
-    out = []
-    for text in texts:
-        text = text.as_py() or ""
-        spans = {"fixed": fixed_spans(text), "keys": [("secret", *m.span()) for m in KEY.finditer(text)],
-                 "labelled": [(m[1].lower(), *m.span(2)) for m in LABELLED.finditer(text)] if "=" in text or ":" in text else []}
-        out.append({name: [{"kind": k, "start": a, "end": b} for k, a, b in found] for name, found in spans.items()})
-    return pa.array(out, pa.struct([(name, pa.list_(SPAN)) for name in ("fixed", "keys", "labelled")]))
+def private_spans_of(text: str, labels: list[str]) -> list[Span]:
+    """Spans of fixed patterns by kind, then keys of a known shape and values behind ``labels``."""
+    secrets = {("secret", *m.span()) for m in KEY.finditer(text)}
+    if labels:
+        secrets |= {("secret", *m.span(2)) for m in LABELLED.finditer(text) if m[1].lower() in labels}
+    return fixed_spans(text) + sorted(secrets)
 
 
-def find_private(docs: DataFrame) -> DataFrame:
-    """``docs`` plus ``_spans``: kind, start and end (exclusive) in characters, by kind and start.
-
-    A null or empty text has no spans; repeated rows each get theirs.
-    """
+def with_good_labels(docs: DataFrame) -> DataFrame:
+    """``docs`` plus ``_good``, the labels in its text whose values are identifiers."""
     values = F.arrow_udf(labelled_values, "array<struct<label: string, value: string, seed: boolean>>")("text")
     values = stage(docs.select(F.xxhash64("text").alias("_text"), F.explode(values).alias("v")).select(
         "_text", "v.label", F.xxhash64("v.value").alias("value"), "v.seed"), "values-of-texts")
     good = stage(values.select("_text", "label").distinct().join(learn_labels(values), "label")
                  .groupBy("_text").agg(F.collect_list("label").alias("_good")), "labels-of-texts")
-    possible = F.arrow_udf(possible_spans, f"struct<fixed: {SPANS}, keys: {SPANS}, labelled: {SPANS}>")("text")
-    found = docs.withColumns({"_text": F.xxhash64("text"), "_possible": possible}).join(good, "_text", "left")
-    learnt = F.transform(F.filter("_possible.labelled", lambda s: F.array_contains("_good", s["kind"])),
-                         lambda s: F.struct(F.lit("secret").alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    secrets = F.array_sort(F.array_distinct(F.concat("_possible.keys", learnt)))
-    return found.select(*docs.columns, F.concat("_possible.fixed", secrets).alias("_spans"))
+    return docs.withColumn("_text", F.xxhash64("text")).join(good, "_text", "left").select(*docs.columns, "_good")
 
 
-def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Texts with every span replaced by its kind; of overlapping spans the first stands for all."""
-    out = []
-    for text, found in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-        if found:
-            parts, at = [], 0
-            for s in sorted(found, key=lambda s: (s["start"], -s["end"])):
-                if s["start"] >= at:
-                    parts += [text[at:s["start"]], f"[{s['kind'].upper()}]"]
-                at = max(at, s["end"])
-            text = "".join(parts) + text[at:]
-        out.append(text)
-    return pa.array(out, pa.string())
+def find_spans(texts: pa.Array, labels: pa.Array) -> pa.Array:
+    return pa.array([[{"kind": k, "start": a, "end": b} for k, a, b in private_spans_of(t.as_py() or "", g.as_py())]
+                     for t, g in zip(texts, labels, strict=True)], pa.list_(SPAN))
+
+
+def find_private(docs: DataFrame) -> DataFrame:
+    """``docs`` plus ``_spans``: kind, start and end (exclusive) in characters, by kind and start.
+
+    A null or empty text has no spans; repeated rows each get theirs.
+    """
+    return with_good_labels(docs).select(*docs.columns, F.arrow_udf(find_spans, SPANS)("text", "_good").alias("_spans"))
+
+
+def masked(text: str, spans: list[Span]) -> str:
+    """``text`` with every span replaced by its kind; of overlapping spans the first stands for all."""
+    parts, at = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= at:
+            parts += [text[at:start], f"[{kind.upper()}]"]
+        at = max(at, end)
+    return "".join(parts) + text[at:]
+
+
+def mask_texts(texts: pa.Array, labels: pa.Array) -> pa.Array:
+    return pa.array([masked(t, private_spans_of(t, g.as_py())) if (t := text.as_py()) else t
+                     for text, g in zip(texts, labels, strict=True)], pa.string())
 
 
 def mask_private(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind, such as ``[EMAIL]``."""
-    return find_private(docs).withColumn("text", F.arrow_udf(mask, "string")("text", "_spans")).drop("_spans")
+    return with_good_labels(docs).withColumn("text", F.arrow_udf(mask_texts, "string")("text", "_good")).drop("_good")
 
 
 def private_spans(spark: SparkSession, folder: str) -> DataFrame:
