@@ -36,7 +36,7 @@ SKETCH_BITS = 16
 COMMON_TIMES = 2
 # A long prefix is used where this share of the short one is common in the corpus.
 COMMON_SHARE = 0.05
-# Bits that tell most rows outside the candidates before they are shuffled: 2 MB.
+# Bits, as a power of two, that tell most rows outside the candidates before they are shuffled: 2 MB.
 FILTER_BITS = 24
 # Sets compared at once: at most so many documents on each side.
 BLOCK = 1000
@@ -245,25 +245,19 @@ def compare(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def maybe_in(wanted: DataFrame):
-    """A function of a row key that is true for all keys in ``wanted`` and few others.
+def mark_candidates(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` plus ``_maybe``: true where ``key`` is a ``row`` of ``wanted``, and for few others.
 
-    It spares most rows a shuffle, but a join must still follow. The marks have a
-    fixed size: with very many wanted rows, fewer others are told apart.
+    It spares most rows a shuffle, but a join must still follow. The marks that
+    every task gets have a fixed size, at most 2**(FILTER_BITS - 6) words; with very
+    many wanted rows, fewer others are told apart.
     """
-    at = F.pmod("row", F.lit(1 << FILTER_BITS))
-    words = wanted.groupBy(F.shiftright(at, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(row, {1 << FILTER_BITS}) & 63 as int))")).alias("bits"))
-    marks = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    for word in words.toLocalIterator():
-        marks[word["at"]] = word["bits"]
-    marks = wanted.sparkSession.sparkContext.broadcast(marks.view(np.uint8))
-
-    def marked(rows: pa.Array) -> pa.Array:
-        bit = rows.to_numpy() & ((1 << FILTER_BITS) - 1)
-        return pa.array((marks.value[bit >> 3] >> (bit & 7)) & 1 == 1)
-
-    return F.arrow_udf(marked, "boolean")
+    place = lambda k: F.pmod(F.col(k), F.lit(1 << FILTER_BITS))
+    word = lambda k: F.shiftright(place(k), 6)
+    bit = lambda k: F.call_function("shiftleft", F.lit(1).cast("long"), place(k).bitwiseAND(63).cast("int"))
+    marks = wanted.groupBy(word("row").alias("_word")).agg(F.bit_or(bit("row")).alias("_bits"))
+    found = F.coalesce(F.col("_bits").bitwiseAND(bit(key)) != 0, F.lit(False))
+    return rows.withColumn("_word", word(key)).join(F.broadcast(marks), "_word", "left").select(*rows.columns, found.alias("_maybe"))
 
 
 def set_bytes(texts: pa.Array) -> pa.Array:
@@ -304,7 +298,8 @@ def compare_groups(texts: DataFrame, classes: DataFrame, groups: DataFrame) -> D
     placed = groups.join(sizes, "group").select(
         "class", "group", F.when(F.col("members") <= BLOCK, packed).otherwise(pairs).alias("blocks"))
     wanted = stage(placed.join(classes, "class").select("row", "class", "group", "blocks"), "compared-classes")
-    sets = texts.where(maybe_in(wanted)("row")).join(wanted, "row").select("class", "group", "blocks", F.arrow_udf(set_bytes, "binary")("text").alias("shingles"))
+    sets = mark_candidates(texts, "row", wanted).where("_maybe").join(wanted, "row").select(
+        "class", "group", "blocks", F.arrow_udf(set_bytes, "binary")("text").alias("shingles"))
     once = sets.dropDuplicates(["class"])
     return (once.select("class", "group", "shingles", F.explode("blocks").alias("block"))
             .groupBy("block").applyInPandas(compare, "a long, b long"))
@@ -348,7 +343,7 @@ def keep_one_copy(docs: DataFrame) -> DataFrame:
     # Rows that go, and chosen ones that occur several times, of which one stays.
     touched = stage(found.join(chosen, "component").where("row != first or n > 1")
                     .select("row", (F.col("row") == F.col("first")).alias("stays")), "copies")
-    keyed = docs.select(F.struct("*").alias("_whole"), row_key().alias("_row")).withColumn("_maybe", maybe_in(touched)("_row"))
+    keyed = mark_candidates(docs.select(F.struct("*").alias("_whole"), row_key().alias("_row")), "_row", touched)
     doubtful = keyed.where("_maybe").join(touched.withColumnRenamed("row", "_row"), "_row", "left")
     again = doubtful.where("stays").dropDuplicates(["_row"])
     return reduce(DataFrame.union, [part.select("_whole.*") for part in (
