@@ -9,7 +9,9 @@ its number in the memory-mapped file, without reading or copying others.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -36,12 +38,17 @@ def load_byte_bpe(model: bytes):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(model.decode())
-    tokenizer.encode_special_tokens = True
     # The vocabulary writes a space as this letter.
     spaced = np.array([(tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(tokenizer.get_vocab_size())])
     return lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, spaced
 
 
+def byte_bpe_encoder(model: bytes) -> WordEncoder:
+    """Encoder for a tokenizer file; texts that hold one of its added tokens are encoded whole."""
+    added = [re.escape(token["content"]) for token in json.loads(model)["added_tokens"]]
+    return WordEncoder(model, load_byte_bpe, "|".join([WHITE_SPACE_RUN, *added]), "uint16")
+
+
 class SequenceWriter:
     """Cuts a stream of ids into sequences and writes them in record batches."""
 
@@ -155,7 +162,7 @@ def document_ids(folder: str):
 def tokenized_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """All documents written as token files and read back: place, length and checksum of each."""
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
-        encoder = WordEncoder(file.read(), load_byte_bpe, WHITE_SPACE_RUN, "uint16")
+        encoder = byte_bpe_encoder(file.read())
     out = new_output_dir(spark, "tokens")
     index = write_token_files(read(spark, folder, "documents"), encoder, out)
     parts = index.groupBy("part").agg(F.sum("n_tokens").alias("size"))

@@ -10,15 +10,16 @@ import numpy as np
 import pyarrow as pa
 
 from callsight.llm import chat, html_text, pieces, token_files, urls
-from callsight.llm.words import WordEncoder
 
 
 def test_token_files_hold_the_ids(spark, documents, tmp_path):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    encoder = WordEncoder(open(path, "rb").read(), token_files.load_byte_bpe, token_files.WHITE_SPACE_RUN, "uint16")
-    texts = [(1, "the the word\n \nnext"), (2, None), (3, "x" * 300 + "  y"), (4, " é 's \t z ")]
+    encoder = token_files.byte_bpe_encoder(open(path, "rb").read())
+    texts = [(1, "the the word\n \nnext"), (2, None), (3, "x" * 300 + "  y"), (4, " é 's \t z "),
+             # Made up: the text of an added token inside a document.
+             (5, "one <|endoftext|> two three"), (6, "one<|endoftext|>")]
     index = token_files.write_token_files(documents(texts), encoder, str(tmp_path / "t"), length=8)
     rows = index.mapInArrow(token_files.document_ids(str(tmp_path / "t")),
                             "file string, part long, doc_id long, at long, n_tokens long, ids_crc32 long").collect()
@@ -29,7 +30,7 @@ def test_token_files_hold_the_ids(spark, documents, tmp_path):
 
 def test_word_store_gives_the_ids_of_the_whole_text():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
-        encoder = WordEncoder(file.read(), token_files.load_byte_bpe, token_files.WHITE_SPACE_RUN, "uint16")
+        encoder = token_files.byte_bpe_encoder(file.read())
     rnd = random.Random(3)
     for k in range(5000):
         if k % 10 == 0:
