@@ -48,3 +48,8 @@ def passes_integer_rule(text: Column) -> Column:
 
 def round_half_even(x: Column) -> Column:
     return F.bround(x, 0).cast("long")
+
+
+def whole_sum(values: Column) -> Column:
+    """Sum of whole numbers; NULL without any, or when it leaves the range of a bigint."""
+    return F.sum(values.cast("decimal(38,0)")).try_cast("bigint")

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # minutes and seconds 0-59), anchored to the whole text (\z: no trailing newline).
 TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
 
+# One second more than the latest time of a day: the place of unusable times in an order.
+DAY_SECONDS = 24 * 60 * 60
+
 
 def _field(text: Column, idx: int) -> Column:
     """Field ``idx`` (0-based) of a text already known to match the pattern."""

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsight.functions import timeofday as tod
 from callsight.functions.numbers import EXCLUDED_CODES, code_counts
+from callsight.operators.tables import stored
 from callsight.schemas import CALL_COLUMNS
 
 
@@ -87,14 +88,33 @@ def distinct_calls(calls: DataFrame) -> DataFrame:
     return calls.select(*CALL_COLUMNS).dropDuplicates()
 
 
-def attempt_order(calls: DataFrame) -> DataFrame:
-    """Attempt number of each call within its renewal lead.
+def attempt_order(calls: DataFrame, *before: str) -> DataFrame:
+    """``calls`` of renewal leads with their ``attempt`` number within the lead.
 
-    Calls are ordered by call_date, then parsed call_time (NULL last), then call_id.
+    Calls are ordered by call_date, then parsed call_time (NULL last), then
+    call_id. ``before`` names columns wanted from the lead's previous call, given
+    as the struct ``before``, NULL for its first call. Calls without a lead are
+    left out.
+
+    The rows are sorted over all tasks and stored with the number of their part.
+    A lead with very many calls then spans several parts of about equal size,
+    each numbered on its own. Only a part's first lead can have begun in an
+    earlier part, so what has to be carried over is at most one row per part.
     """
-    from pyspark.sql import Window
-    w = (Window.partitionBy("dealer_id", "assignment_id")
-         .orderBy(F.col("call_date").asc(), F.col("_secs").asc_nulls_last(), F.col("call_id").asc()))
-    return (calls.withColumn("_secs", tod.seconds_of_day(F.col("call_time")))
-            .withColumn("attempt", F.row_number().over(w))
-            .drop("_secs"))
+    lead = ["dealer_id", "assignment_id"]
+    secs = F.coalesce(tod.seconds_of_day(F.col("call_time")), F.lit(tod.DAY_SECONDS))
+    order = ["call_date", "_secs", "call_id"]
+    rows = calls.where(F.col("assignment_id").isNotNull()).withColumn("_secs", secs)
+    parts = stored(rows.repartitionByRange(*lead, *order).withColumn("_part", F.spark_partition_id()), "calls-by-lead")
+
+    previous = F.struct(*[F.col(c) for c in before or ("call_id",)])
+    in_lead = Window.partitionBy(*lead).orderBy("_part")
+    carried = (parts.groupBy(*lead, "_part").agg(F.count(F.lit(1)).alias("_n"), F.max_by(previous, F.struct(*order)).alias("_last"))
+               .select(*lead, "_part", F.sum("_n").over(in_lead.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+                       F.lag("_last").over(in_lead).alias("_carried"))
+               .where(F.col("_earlier") > 0))
+    in_part = Window.partitionBy("_part", *lead).orderBy(*order)
+    numbered = (parts.withColumn("attempt", F.row_number().over(in_part)).withColumn("before", F.lag(previous).over(in_part))
+                .join(F.broadcast(carried), [*lead, "_part"], "left"))
+    return numbered.select(*calls.columns, (F.col("attempt") + F.coalesce("_earlier", F.lit(0))).alias("attempt"),
+                           *([F.coalesce("before", "_carried").alias("before")] if before else []))

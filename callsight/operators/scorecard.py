@@ -254,7 +254,7 @@ def data_avail_vs_calls(tables: DataFrame) -> DataFrame:
     value = figure_value(F.col("data_avail"))
     return pages.select("dealer_id", "board", "report_date", "page_id",
                         value.alias("data_avail_value"), "calls_sum",
-                        (value - F.col("calls_sum")).alias("gap"))
+                        F.try_subtract(value, F.col("calls_sum")).alias("gap"))
 
 
 def page_refresh_changes(tables: DataFrame) -> DataFrame:
@@ -279,7 +279,7 @@ def kpi_day_over_day(kpis: DataFrame) -> DataFrame:
     w = Window.partitionBy("dealer_id").orderBy("report_date")
 
     def change(c: str) -> Column:
-        return F.col(c) - F.lag(c).over(w)
+        return F.try_subtract(F.col(c), F.lag(c).over(w))
 
     return valid.select(
         "dealer_id", "report_date", F.lag("report_date").over(w).alias("prev_date"),
@@ -290,18 +290,21 @@ def kpi_day_over_day(kpis: DataFrame) -> DataFrame:
 
 def agent_period_fresh_ranking(history: DataFrame, from_date: dt.date | str | None = None,
                                to_date: dt.date | str | None = None, k: int = TOP_K) -> DataFrame:
-    """Per dealer, the ``k`` agents with the most fresh insurance bookings in a date range."""
+    """Per dealer, the ``k`` agents with the most fresh insurance bookings in a date range.
+
+    A total beyond the range of a bigint is ranked by its true size and given as NULL.
+    """
     rows = history.where((F.col("board") == "insurance") & F.col("agent").isNotNull())
     if from_date is not None:
         rows = rows.where(F.col("report_date") >= F.lit(from_date).cast("date"))
     if to_date is not None:
         rows = rows.where(F.col("report_date") <= F.lit(to_date).cast("date"))
     totals = rows.groupBy("dealer_id", "agent").agg(
-        F.coalesce(F.sum("fresh"), F.lit(0)).cast("bigint").alias("fresh_total"),
+        F.coalesce(F.sum(F.col("fresh").cast("decimal(38,0)")), F.lit(0)).alias("_sum"),
         F.count_distinct("report_date").alias("days"))
-    w = Window.partitionBy("dealer_id").orderBy(F.col("fresh_total").desc(), F.col("agent").asc())
+    w = Window.partitionBy("dealer_id").orderBy(F.col("_sum").desc(), F.col("agent").asc())
     return (totals.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
-            .select("dealer_id", "position", "agent", "fresh_total", "days"))
+            .select("dealer_id", "position", "agent", F.col("_sum").try_cast("bigint").alias("fresh_total"), "days"))
 
 
 def top_agent_streaks(top_rows: DataFrame) -> DataFrame:
@@ -334,15 +337,14 @@ def activity_scorecard_reconciliation(calls: DataFrame, history: DataFrame) -> D
             .groupBy("dealer_id", "report_date", "name_key")
             .agg(F.sum("_n").alias("history_calls")))
     card = (history.where((F.col("board") == "insurance") & F.col("agent").isNotNull())
-            .groupBy("dealer_id", "report_date", "agent").agg(F.sum("calls").alias("_c"))
+            .groupBy("dealer_id", "report_date", "agent").agg(F.sum(F.col("calls").cast("decimal(38,0)")).alias("_c"))
             .withColumn("name_key", name_key(F.col("agent")))
             .groupBy("dealer_id", "report_date", "name_key")
-            .agg(F.sum("_c").alias("scorecard_calls")))
+            .agg(F.sum("_c").try_cast("bigint").alias("scorecard_calls")))
     joined = hist.join(card, ["dealer_id", "report_date", "name_key"], "full_outer")
     return joined.select("dealer_id", "report_date", "name_key",
                          F.col("history_calls").cast("bigint").alias("history_calls"),
-                         F.col("scorecard_calls").cast("bigint").alias("scorecard_calls"),
-                         (F.col("history_calls") - F.col("scorecard_calls")).cast("bigint").alias("diff"))
+                         "scorecard_calls", F.try_subtract("history_calls", "scorecard_calls").alias("diff"))
 
 
 def scorecard_total_check(tables: DataFrame) -> DataFrame:
@@ -369,5 +371,5 @@ def scorecard_total_check(tables: DataFrame) -> DataFrame:
     total_value = strict_integer(F.get(F.get(_rows(), F.col("_total_pos") - 1), idx - 1))
     return staged.select("dealer_id", "board", "report_date", "page_id", "measure",
                          rows_sum.alias("rows_sum"), total_value.alias("total_value"),
-                         (total_value - rows_sum).alias("diff"),
+                         F.try_subtract(total_value, rows_sum).alias("diff"),
                          (F.size(vals) - F.size(clean)).cast("bigint").alias("bad_cells"))

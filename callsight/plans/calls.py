@@ -172,3 +172,31 @@ def delivery_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Runs of days for which a switched-on report got no source data."""
     return deliveries.delivery_gaps(config.report_config_current(read_config(spark, base)),
                                     read_calls(spark, base), read_pages(spark, base))
+
+
+def agent_contact_index(spark: SparkSession, base: str) -> DataFrame:
+    """Each agent's contacts against those expected from the hours and attempts they called at."""
+    return agents.agent_contact_index(current_calls(spark, base))
+
+
+def lead_retry_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """How often another call reaches a lead's customer, by the last outcome and the days waited."""
+    return leads.lead_retry_outcomes(current_calls(spark, base), read_codes(spark, base))
+
+
+def next_day_call_lists(spark: SparkSession, base: str, run_date: dt.date | str | None = None,
+                        out_root: str | None = None) -> DataFrame:
+    """Write each agent's leads to call after ``run_date``, by default the last call day, and read them back.
+
+    The lists of a date have a folder of their own, with one folder per dealer.
+    Running a date again replaces that folder as a whole, so a dealer whose
+    leads have all been reached since keeps no old list.
+    """
+    calls = read_calls(spark, base)
+    day = run_date if run_date is not None else calls.agg(F.max("call_date")).first()[0]
+    day = dt.date.fromisoformat(day) if isinstance(day, str) else day
+    lists = leads.next_day_call_lists(calls, read_codes(spark, base), day or dt.date.today())
+    path = f"{(out_root or new_output_dir(spark, 'call-lists')).rstrip('/')}/run_date={day}"
+    (lists.hint("rebalance", "dealer_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("dealer_id").parquet(path))
+    return spark.read.schema(lists.schema).parquet(path).select(*lists.columns)

@@ -87,5 +87,8 @@ JOBS = {
     "agent_work_stretches": calls.agent_work_stretches,
     "lead_contact_cohorts": calls.lead_contact_cohorts,
     "delivery_gaps": calls.delivery_gaps,
+    "agent_contact_index": calls.agent_contact_index,
+    "lead_retry_outcomes": calls.lead_retry_outcomes,
+    "next_day_call_lists": calls.next_day_call_lists,
     "agent_month_appraisal": pages.agent_month_appraisal,
 }
