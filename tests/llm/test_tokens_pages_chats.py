@@ -80,6 +80,29 @@ def test_only_whole_names_drop_elements():
     assert text('<div class="big sidebar"><p>Side</p></div><div class="sidebar"><main class="ad">Text</main></div>') == "Text"
 
 
+def test_marked_parts_go_and_the_article_stays():
+    text = lambda html: html_text.parse(html).text(set())
+    assert text('<form id="aspnet"><nav>Menu</nav><article><p>Text</p></article><input></form>') == "Text"
+    assert text('<form><header>Site</header><p>Text</p></form><form><label>Mail</label><button>Send</button></form>') == "Text"
+    assert text('<p>One <span class="ad">Buy <b>now</b></span>two<script>x("<p>")</script> three <button>Like</button>four</p>') == "One two three four"
+    assert text('<p>One <span class="ad">Buy</p><p>Two</p>') == "One\n\nTwo"
+    assert text('<a class="ad"><div>Buy</div><div>now</div></a><p>Text</p>') == "Text"
+    assert text('<article>Text</article><ol class="comment-list"><li><article class="comment-body">Nice</article></ol>') == "Text"
+    assert text('<p>Text</p><div class="comment">Nice</div><div id="cookie-notice">We</div><div id="cookie-recipe">Bake</div>') == "Text\n\nBake"
+    assert text('<pre>f() <span class="token comment"># why</span></pre>') == "f() # why"
+    assert text('<article>Text</article><aside><article>Teaser</article></aside>') == "Text"
+    assert text('<aside><article>Text</article></aside>') == "Text"
+
+
+def test_headings_that_a_few_pages_share_stay(spark):
+    heading = lambda i: "Introduction" if i < 3 else "Summary" if i < 6 else f"Part {i}"
+    rows = [(i, "http://a.example/x", f"<body><div>Our site</div><div class=text><h2>{heading(i)}</h2><p>Story {i}</p></div>")
+            for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in html_text.extract_text(pages, "page_id").collect()}
+    assert found == {i: f"{heading(i)}\n\nStory {i}" for i in range(40)}
+
+
 def test_url_rules_reviewed_and_mined(spark):
     bad = [(i, f"http://www.cheap-pills{i % 3}.example.org/cheap/{i}") for i in range(60)]
     good = [(i, f"http://news{i % 5}.example.org/a/{i}") for i in range(100, 300)]
