@@ -114,7 +114,7 @@ def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, partition
 
     ``combine`` turns the union of the stored rows of the touched partitions and
     the batch into the new content of those partitions. The touched partition
-    values (days or buckets, never keys) are read first and filter the stored
+    values (days, never keys) are read first and filter the stored
     table, so the scan opens no other partition.
     """
     finish_stopped_merges(spark, path, partition_col, schema)
@@ -136,8 +136,3 @@ def replace_table(spark: SparkSession, batch: DataFrame, path: str, schema: T.St
         _replace(combine(stored.unionByName(batch.select(*schema.fieldNames()))), path, None)
     else:
         combine(batch.select(*schema.fieldNames())).write.mode("overwrite").parquet(path)
-
-
-def with_bucket(df: DataFrame, key: str, buckets: int, name: str = "bucket") -> DataFrame:
-    """A stable hash bucket of ``key`` for partitioning a keyed table."""
-    return df.withColumn(name, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))

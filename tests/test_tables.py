@@ -46,9 +46,16 @@ def test_upsert_is_order_free_and_idempotent(spark, tmp_dir):
     parts = calls.randomSplit([0.3, 0.3, 0.4], seed=3)
     path = os.path.join(tmp_dir, "current")
     for part in reversed(parts):
-        ingest.upsert_calls(spark, part, path, buckets=4)
-    ingest.upsert_calls(spark, parts[0], path, buckets=4)
+        ingest.upsert_calls(spark, part, path)
+    ingest.upsert_calls(spark, parts[0], path)
     assert_same_rows(rows(ingest.read_current_calls(spark, path)), rows(expected))
+    before = set(os.listdir(path))
+    ingest.compact_calls(spark, path)
+    ingest.upsert_calls(spark, parts[1], path)
+    assert_same_rows(rows(ingest.read_current_calls(spark, path)), rows(expected))
+    # Earlier folders stay as they are; the snapshot stands for them.
+    assert {os.path.basename(f) for f in ingest.superseded_folders(spark, path)} == before
+    assert len(os.listdir(path)) == len(before) + 2
 
 
 def test_pages_ingest_keeps_latest_capture(spark, tmp_dir):
