@@ -3,7 +3,8 @@
 The automaton holds every word sequence that occurs in a test item. Training
 words are streamed through it once; at each word it knows the longest item
 passage that ends there. Passages of WINDOW words, and whole items that are
-shorter, count as leaked and are cut from the text.
+shorter, count as leaked and are cut from the text. So are passages that item
+wording covers nearly whole, though single words were changed.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 from callsight.llm.store import read, stage
 
 WINDOW = 10
+# A passage is covered if runs of at least RUN words from items, with gaps of at most
+# GAP words, make up COVERAGE of it and it is at least PASSAGE words long.
+RUN, GAP, COVERAGE, PASSAGE = 5, 2, 0.8, 2 * WINDOW
 # Item words that one automaton holds (about 1 KB of memory each). A larger
 # benchmark is matched in several passes over the documents.
 BLOCK_WORDS = 200_000
@@ -97,14 +101,20 @@ class ItemAutomaton:
             at = self.link[at]
         return copy
 
-    def scan(self, words: list[bytes]) -> tuple[list[list[int]], set[str]]:
-        """Leaked word ranges (first, last), merged where they touch, and their items."""
+    def scan(self, words: list[bytes], covered: bool = False) -> tuple[list[list[int]], set[str]]:
+        """Leaked word ranges (first, last), merged where they touch, and their items.
+
+        With ``covered``, the ranges include covered passages.
+        """
+        runs: list[tuple[int, int]] = []
         spans: list[list[int]] = []
         items: set[str] = set()
         step, link, lengths, least = self.next, self.link, self.length, self.least
         state = length = 0
         for i, word in enumerate(words):
             to = step[state].get(word)
+            if to is None and length >= RUN:
+                runs.append((i - length, i - 1))
             while to is None and state:
                 state = link[state]
                 length = lengths[state]
@@ -121,6 +131,10 @@ class ItemAutomaton:
                 spans.append([first, i])
                 for _, found in done:
                     items |= found
+        if covered:
+            if length >= RUN:
+                runs.append((len(words) - length, len(words) - 1))
+            spans = merge(spans + covered_passages(runs))
         return spans, items
 
 
@@ -148,12 +162,25 @@ def merge(spans: list[list[int]]) -> list[list[int]]:
     return merged
 
 
-def leak_scanner(automaton: Broadcast):
+def covered_passages(runs: list[tuple[int, int]]) -> list[list[int]]:
+    """Passages that ``runs`` (first, last; in order) cover nearly whole."""
+    passages: list[list[int]] = []
+    for first, last in runs:
+        if passages and first <= passages[-1][1] + 1 + GAP:
+            passage = passages[-1]
+            passage[2] += last - max(first - 1, passage[1])
+            passage[1] = last
+        else:
+            passages.append([first, last, last - first + 1])
+    return [[a, b] for a, b, n in passages if b - a + 1 >= PASSAGE and n >= COVERAGE * (b - a + 1)]
+
+
+def leak_scanner(automaton: Broadcast, covered: bool):
     def scan(texts: pa.Array) -> pa.Array:
         matcher, out = automaton.value, []
         for text in texts:
             words = words_of(text.as_py())
-            spans, leaked = matcher.scan(words)
+            spans, leaked = matcher.scan(words, covered)
             out.append({"n_words": len(words), "items": list(leaked),
                         "spans": [{"first": a, "last": b} for a, b in spans]})
         return pa.array(out, FOUND_ARROW)
@@ -161,12 +188,12 @@ def leak_scanner(automaton: Broadcast):
     return scan
 
 
-def scan_blocks(docs: DataFrame, blocks: Iterator[list[tuple[str, list[bytes]]]]) -> DataFrame:
+def scan_blocks(docs: DataFrame, blocks: Iterator[list[tuple[str, list[bytes]]]], covered: bool = False) -> DataFrame:
     """``docs`` plus ``_found``, what the items of all ``blocks`` leak; without any block just ``docs``."""
     spark, found = docs.sparkSession, docs
     for block in blocks:
         automaton = spark.sparkContext.broadcast(ItemAutomaton(block))
-        matched = F.arrow_udf(leak_scanner(automaton), FOUND)(F.col("text"))
+        matched = F.arrow_udf(leak_scanner(automaton, covered), FOUND)(F.col("text"))
         if found is docs:
             found = docs.withColumn("_found", matched)
         else:
@@ -202,7 +229,7 @@ def leak_cutter(automaton: Broadcast):
         matcher, out = automaton.value, []
         for text, known in zip(texts, earlier, strict=True):
             text = text.as_py()
-            spans = [(s["first"], s["last"]) for s in known.as_py() or []] + matcher.scan(words_of(text))[0]
+            spans = [(s["first"], s["last"]) for s in known.as_py() or []] + matcher.scan(words_of(text), covered=True)[0]
             out.append(cut_spans(text, spans) if spans else text)
         return pa.array(out, pa.string())
 
@@ -210,7 +237,7 @@ def leak_cutter(automaton: Broadcast):
 
 
 def remove_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` with leaked passages cut from ``text``; rows without leaks stay as they are.
+    """``docs`` with leaked and covered passages cut from ``text``; rows without any stay as they are.
 
     The last block of items is matched in the step that cuts, so that a task needs
     one Python process.
@@ -223,7 +250,7 @@ def remove_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
             yield last.pop()
             last.append(block)
 
-    found = scan_blocks(docs, all_but_last())
+    found = scan_blocks(docs, all_but_last(), covered=True)
     earlier = F.col("_found.spans") if found is not docs else F.lit(None).cast("array<struct<first: int, last: int>>")
     automaton = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(last[0]))
     return found.withColumn("text", F.arrow_udf(leak_cutter(automaton), "string")("text", earlier)).select(*docs.columns)

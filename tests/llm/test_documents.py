@@ -100,6 +100,20 @@ def test_leaks_are_found_and_cut(spark, documents):
     assert cut == {1: "before, after", 2: "a here", 3: "q1 q2 q3", 4: None}
 
 
+def test_items_with_single_words_changed_are_cut(documents, monkeypatch):
+    # Made-up item of 100 words; the copy has every tenth word changed.
+    item = [f"w{i}" for i in range(100)]
+    copy = " ".join("changed" if i % 10 == 9 else w for i, w in enumerate(item))
+    quotes = " ".join(f"{' '.join(item[k:k + 6])} own words stand here {k}" for k in range(0, 90, 10))
+    docs = documents([(1, f"Before it. {copy} And after."), (2, quotes)])
+    items = docs.sparkSession.createDataFrame([("1", " ".join(item)), ("2", "another item")], "item_id string, text string")
+    for block_words in (decontaminate.BLOCK_WORDS, 1):
+        monkeypatch.setattr(decontaminate, "BLOCK_WORDS", block_words)
+        cut = {r["doc_id"]: r["text"] for r in decontaminate.remove_leaks(docs, items).collect()}
+        assert cut == {1: "Before it. changed And after.", 2: quotes}
+        assert not any(r["_found"]["spans"] for r in decontaminate.find_leaks(docs, items).collect())
+
+
 def test_automaton_matches_brute_force():
     rnd = random.Random(1)
     for _ in range(500):
