@@ -2,7 +2,7 @@
 
 Emails, addresses, card and phone numbers, and keys of a known shape are seeds.
 Where a seed stands as the value behind a label (``password=...``,
-``token: "..."``), the label becomes a candidate pattern. Spark scores labels
+``token: "..."``, ``my passport is ...``), the label becomes a candidate pattern. Spark scores labels
 and values in turn over the whole corpus: a label is as good as its values are,
 a value as good as the other labels it appears behind. Values behind good labels
 are identifiers too, whatever they look like.
@@ -29,7 +29,11 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Keys of a known shape: cloud access key ids, and long hexadecimal strings of digits and letters.
 KEY = re.compile(r"\bAKIA[0-9A-Z]{16}\b|(?<![0-9A-Za-z])(?=[0-9]*+[a-f])(?=[a-f]*+[0-9])[0-9a-f]{16,}+(?![0-9A-Za-z])")
 # A label, its separator and its value.
-LABELLED = re.compile(r"""(?<![\w-])([A-Za-z][\w-]{1,30}) ?[=:] ?["']?([^\s"'<>,;]{6,}+)""")
+LABELLED = re.compile(r"""(?<![\w-])([A-Za-z][\w-]++) ?[=:] ?["']?([^\s"'<>,;]{4,}+)""")
+# The same in a sentence, where a value holds a digit and ends before the full stop.
+STATED = re.compile(r""" is ["']?((?=[^\s\d]*\d)[^\s"'<>,;]{3,}[^\s"'<>,;.!?)])""")
+# Labels of checksums, which look like keys but are public.
+CHECKSUMS = frozenset("blob checksum commit digest etag hash md5 parent rev revision sha sha-1 sha-256 sha1 sha256 sha512 tree".split())
 
 ROUNDS = 3
 MIN_SCORE = 0.5
@@ -71,13 +75,41 @@ def fixed_spans(text: str) -> list[Span]:
     return spans
 
 
+def last_word(text: str, end: int) -> str:
+    """The label right before ``end``, lower-cased; empty if there is none."""
+    start = end
+    while start and (text[start - 1].isalnum() or text[start - 1] in "_-"):
+        start -= 1
+    return text[start:end].lower() if text[start:start + 1].isalpha() else ""
+
+
+def labelled(text: str) -> Iterator[tuple[str, int, int]]:
+    """Label, start and end of every labelled value; checksums are left out."""
+    if "=" in text or ":" in text:
+        yield from ((label, *m.span(2)) for m in LABELLED.finditer(text) if (label := m[1].lower()) not in CHECKSUMS)
+    yield from ((label, *m.span(1)) for m in STATED.finditer(text)
+                if (label := last_word(text, m.start())) and label not in CHECKSUMS)
+
+
+def label_end(text: str, at: int) -> int:
+    """Where the label of a value that begins at ``at`` ends: before blanks, quotes and the separator."""
+    while at and text[at - 1] in " =:\"'":
+        at -= 1
+    return at
+
+
+def keys(text: str) -> Iterator[tuple[int, int]]:
+    """Keys of a known shape that are not called a checksum."""
+    return (m.span() for m in KEY.finditer(text) if last_word(text, label_end(text, m.start())) not in CHECKSUMS)
+
+
 def labelled_values(texts: pa.Array) -> pa.Array:
     """Every labelled value with its label and whether it holds a seed."""
     out = []
     for text in texts:
         text = text.as_py() or ""
-        out.append([{"label": m[1].lower(), "value": m[2], "seed": bool(KEY.search(m[2]) or fixed_spans(m[2]))}
-                    for m in LABELLED.finditer(text)] if "=" in text or ":" in text else [])
+        out.append([{"label": label, "value": (value := text[start:end]), "seed": bool(KEY.search(value) or fixed_spans(value))}
+                    for label, start, end in labelled(text)])
     return pa.array(out, pa.list_(pa.struct([("label", pa.string()), ("value", pa.string()), ("seed", pa.bool_())])))
 
 
@@ -104,9 +136,9 @@ def learn_labels(values: DataFrame) -> DataFrame:
 
 def private_spans_of(text: str, labels: list[str]) -> list[Span]:
     """Spans of fixed patterns by kind, then keys of a known shape and values behind ``labels``."""
-    secrets = {("secret", *m.span()) for m in KEY.finditer(text)}
+    secrets = {("secret", *span) for span in keys(text)}
     if labels:
-        secrets |= {("secret", *m.span(2)) for m in LABELLED.finditer(text) if m[1].lower() in labels}
+        secrets |= {("secret", start, end) for label, start, end in labelled(text) if label in labels}
     return fixed_spans(text) + sorted(secrets)
 
 

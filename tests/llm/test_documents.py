@@ -168,6 +168,16 @@ def test_long_secrets_are_masked_whole(documents):
     assert {r["text"] for r in private.mask_private(docs).collect()} == {"token=[SECRET] end"}
 
 
+def test_values_stated_in_a_sentence_and_checksums(documents):
+    # Made-up credentials and checksums.
+    hexed = lambda i: f"{i:04d}abcdef0123456789abcdef{i:04d}"
+    docs = documents([(i, f"passcode={hexed(i)} commit {hexed(i)} sha256: {hexed(i)}") for i in range(4)]
+                     + [(9, "My passcode is tiger77. The size is 12345. This is fine."), (10, f"key {hexed(5)}")])
+    masked = {r["doc_id"]: r["text"] for r in private.mask_private(docs).collect()}
+    assert masked[9] == "My passcode is [SECRET]. The size is 12345. This is fine." and masked[10] == "key [SECRET]"
+    assert masked[1] == f"passcode=[SECRET] commit {hexed(1)} sha256: {hexed(1)}"
+
+
 def test_labels_with_few_identifiers_are_not_learnt(documents):
     # Made-up addresses and keys. Values behind "key" are good for "code" too, but none is for "contact".
     keys = [f"{i:04d}abcdef0123456789abcdef{i:04d}" for i in range(4)]
