@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from callsight.llm.store import read, stage
 from callsight.llm.words import WordEncoder
-from callsight.session import new_output_dir
+from callsight.session import new_output_dir, open_folder
 
 SEQUENCE = 2048
 BATCH = 64
@@ -82,13 +82,6 @@ class SequenceWriter:
         self.file.close()
 
 
-def open_folder(folder: str) -> tuple[pa.fs.FileSystem, str]:
-    """The file system and path of a shared folder, given as a path or a URI such as file:/shared."""
-    if folder.startswith("file:"):
-        folder = "/" + folder.removeprefix("file:").lstrip("/")
-    return pa.fs.FileSystem.from_uri(folder)
-
-
 def write_token_files(docs: DataFrame, encoder: WordEncoder, folder: str, length: int = SEQUENCE) -> DataFrame:
     """Write ``docs`` (doc_id, text) under ``folder``; returns the index of documents.
 

@@ -91,6 +91,22 @@ def test_export_round_trip_keeps_nulls_quotes_and_newlines(spark, tmp_dir):
     assert publish.read_export(spark, path).count() == 2
 
 
+def test_export_leaves_one_file_per_key(spark, tmp_dir):
+    # Made-up tables; the second one's dealer is unknown.
+    tables = spark.createDataFrame([
+        ("activity", dealer, dt.date(2026, 9, day), "table", ["A"], [[f"{dealer} {day}"]])
+        for dealer in (1, None) for day in (1, 2)], publish.SECTION_SCHEMA)
+    path = os.path.join(tmp_dir, "export")
+    for rewritten in (tables, tables.where("dealer_id = 1")):
+        publish.write_export(rewritten, path)
+        files = [os.path.relpath(os.path.join(d, f), path) for d, _, names in os.walk(path) for f in names]
+        assert sorted(files) == sorted(f"report=activity/dealer_id={dealer}/report_date=2026-09-0{day}/table.csv"
+                                       for dealer in (1, "__HIVE_DEFAULT_PARTITION__") for day in (1, 2))
+        back = publish.read_export(spark, path).collect()
+        assert sorted((str(r.dealer_id), r.report_date.day, r.values) for r in back) == [
+            (str(dealer), day, [f"{dealer} {day}"]) for dealer in (1, None) for day in (1, 2)]
+
+
 def test_daily_run_resumes_without_duplicates(spark, tmp_dir):
     from callsight.plans import reports
     base = scale_dir("sf0.01")
