@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from html.parser import HTMLParser
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from callsight.operators import approx, models, publish
+from callsight.operators.calls import current_calls
 from callsight.plans import analytics
+from callsight.schemas import BRAND_MODEL, CALL_HISTORY
 from reference_rows import scale_dir
 
 DAY = dt.date(2026, 10, 1)
@@ -101,3 +104,15 @@ def test_report_tables_read_back(spark):
         assert Cells(row.html).rows == expected and row.n_rows == 2
     mail = publish.report_assembly(spark, styled).first()
     assert mail.sections == ["kpi", "top", "bottom"] and Cells(mail.html).rows == expected * 3
+
+
+def test_propensity_features_do_not_shuffle_by_call(spark):
+    # Made-up calls: two of one lead, one without a lead, one without an outcome.
+    at = dt.datetime(2026, 9, 1, 20)
+    calls = spark.createDataFrame([
+        (i, 1, "Asha", dt.date(2026, 9, 1), f"{9 + i}:00:00", "Nexon", "initiated", label, 1, lead, at)
+        for i, (lead, label) in enumerate([(7, None), (7, "Contacts"), (None, "NonContacts")])], CALL_HISTORY)
+    feats = models.propensity_features(current_calls(calls), spark.createDataFrame([("Nexon", "Tata")], BRAND_MODEL))
+    assert {r.call_id: (r.label, round(math.expm1(r.f_attempt)), r.f_brand) for r in feats.collect()} == {
+        1: (1, 2, "v:Tata"), 2: (0, 0, "v:Tata")}
+    assert "hashpartitioning(call_id" not in feats._jdf.queryExecution().toString()
