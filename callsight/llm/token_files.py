@@ -30,8 +30,9 @@ from callsight.session import new_output_dir, open_folder
 SEQUENCE = 2048
 BATCH = 64
 END_ID = 2
+WHITE_SPACE = "[" + "".join(filter(str.isspace, map(chr, range(0x3001)))) + "]"
 # A space between other white space: the tokenizer may put the run into one token.
-WHITE_SPACE_RUN = r" (?<=\s )\s"
+WHITE_SPACE_RUN = f"{WHITE_SPACE} {WHITE_SPACE}"
 
 
 def load_byte_bpe(model: bytes):
@@ -103,8 +104,7 @@ def write_token_files(docs: DataFrame, encoder: WordEncoder, folder: str, length
                 sink = files.open_output_stream(f"{base}/{name}")
                 writer = SequenceWriter(sink, encode.dtype, length)
             starts, sizes = [], []
-            for text in batch.column("text"):
-                ids = encode.ids(text.as_py() or "")
+            for ids in encode.all_ids(text.as_py() or "" for text in batch.column("text")):
                 writer.add(ids)
                 writer.add(end)
                 starts.append(at)

@@ -39,6 +39,29 @@ def test_word_store_gives_the_ids_of_the_whole_text():
         assert encoder.ids(text).tolist() == encoder.whole(text).tolist(), repr(text)
 
 
+def test_words_are_encoded_once_whatever_follows_them():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
+        encoder = token_files.byte_bpe_encoder(file.read())
+    encoder.ids("an international word")
+    encode, seen = encoder.encode, []
+    encoder.encode = lambda text: seen.append(text) or encode(text)
+    for text in ("an international, word", "an international.\nWord", "an international's word", "an international"):
+        assert encoder.ids(text).tolist() == encode(text)
+    assert seen and not any("international" in text for text in seen)
+
+
+def test_texts_looked_up_together_get_the_ids_of_the_whole_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
+        encoder = token_files.byte_bpe_encoder(file.read())
+    rnd = random.Random(4)
+    # Made up for the test: control characters and an added token among letters and punctuation.
+    parts = [*" " * 12, "\n", "\t", "\x1c", "\u3000", "'", "'s", "\u2019", "The", "b", "\u00e9", "e\u0301", "\u043f", "\u03a3",
+             "\u4e2d", "\u3002", "\u00b2", "\u00aa", "\u00d7", "42", ",", ".", "\u2026", "_", "-", "\x00", "~", "<|endoftext|>"]
+    texts = ["".join(rnd.choices(parts, k=rnd.randint(0, 12))) for _ in range(5000)]
+    for text, ids in zip(texts, encoder.all_ids(texts), strict=True):
+        assert ids.tolist() == encoder.whole(text).tolist(), repr(text)
+
+
 def test_chunked_encoding_equals_the_library(documents):
     import sentencepiece
     model = pieces.read_model()
